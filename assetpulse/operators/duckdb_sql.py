@@ -108,6 +108,26 @@ adm AS (
 edges AS (
   SELECT parent_asset_id, asset_id FROM sa
   WHERE parent_asset_id IS NOT NULL AND parent_asset_id IN (SELECT asset_id FROM sa)),
+sst AS (
+  SELECT ingest_seq, ts AS timestamp, site_id, building_id, asset_id, sensor_id,
+         temperature_n AS temperature, humidity_n AS humidity, pressure_n AS pressure,
+         vibration_n AS vibration, power_consumption_n AS power_consumption, operating_mode,
+         coalesce(ts < m - INTERVAL 24 HOUR, false) AS is_late,
+         power_consumption_d AS power_d, temperature_d AS temp_d
+  FROM (SELECT *,
+          lag(ingested_at) OVER (PARTITION BY {_TKEY} ORDER BY ingested_at, ingest_seq) AS prev_at,
+          max(ts) OVER (ORDER BY ingest_seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS m
+        FROM tv)
+  WHERE (prev_at IS NULL OR prev_at < ingested_at - INTERVAL 1 HOUR)
+    AND asset_id IN (SELECT asset_id FROM reg) AND ts IS NOT NULL
+    AND temperature_n BETWEEN -50 AND 100 AND power_consumption_n BETWEEN 0 AND 2000),
+sse AS (
+  SELECT ingest_seq, event_id, ts AS timestamp, asset_id, event_type, severity, message
+  FROM (SELECT *, {_ts("timestamp")} AS ts,
+          lag(ingested_at) OVER (PARTITION BY {_EKEY} ORDER BY ingested_at, ingest_seq) AS prev_at
+        FROM eb)
+  WHERE (prev_at IS NULL OR prev_at < ingested_at - INTERVAL 1 HOUR)
+    AND asset_id IN (SELECT asset_id FROM reg) AND ts IS NOT NULL),
 walk AS (
   SELECT * FROM (
     WITH RECURSIVE w(start_id, cur, path) AS (
@@ -412,4 +432,26 @@ ORACLE_SQL: dict[str, str] = {
         SELECT CAST(timestamp AS DATE) AS date, site_id,
                count(DISTINCT asset_id)::BIGINT AS active_assets
         FROM st WHERE site_id IS NOT NULL GROUP BY ALL"""),
+    "stream_bronze": _with("SELECT ingest_seq, " + _text_cols(_T) + ", ingested_at FROM tb"),
+    "stream_silver": _with("""
+        SELECT ingest_seq, timestamp, site_id, building_id, asset_id, sensor_id, temperature,
+               humidity, pressure, vibration, power_consumption, operating_mode, is_late
+        FROM sst"""),
+    "stream_events_silver": _with("SELECT * FROM sse"),
+    "stream_hourly_energy": _with("""
+        SELECT date_trunc('hour', timestamp) AS timestamp, site_id, building_id, asset_id,
+               CAST(sum(power_d) AS DOUBLE) / count(*) AS avg_power,
+               CAST(sum(power_d) * 0.25 AS DOUBLE) AS energy_kwh
+        FROM sst WHERE site_id IS NOT NULL AND building_id IS NOT NULL AND asset_id IS NOT NULL
+        GROUP BY ALL"""),
+    "stream_daily_asset_metrics": _with("""
+        q AS (SELECT CAST(timestamp AS DATE) AS date, asset_id, sum(power_d) * 0.25 AS e,
+                     CAST(sum(temp_d) AS DOUBLE) / count(*) AS t
+              FROM sst GROUP BY ALL),
+        v AS (SELECT CAST(timestamp AS DATE) AS date, asset_id, count(*) AS n FROM sse
+              GROUP BY ALL)
+        SELECT coalesce(q.date, v.date) AS date, coalesce(q.asset_id, v.asset_id) AS asset_id,
+               coalesce(CAST(q.e AS DOUBLE), 0.0) AS total_energy_kwh,
+               coalesce(q.t, 0.0) AS avg_temperature, coalesce(v.n, 0)::BIGINT AS total_faults
+        FROM q FULL JOIN v ON q.date = v.date AND q.asset_id = v.asset_id"""),
 }

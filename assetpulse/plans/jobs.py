@@ -17,6 +17,7 @@ from assetpulse.plans.landing import Landing, gold_from
 from assetpulse.session import configure, new_work_dir
 from assetpulse.sources import json_feed, store
 from assetpulse.sources.feeds import read_feed
+from assetpulse.streaming import jobs as streams
 
 AS_OF = "2025-03-31 00:00:00"
 SITE = "SITE_NW1"
@@ -363,3 +364,51 @@ def run_named_queries(spark: SparkSession, root: str) -> DataFrame:
     wh = new_work_dir(spark, "warehouse")
     warehouse.build_warehouse(spark, root, wh, AS_OF, strict=False)
     return warehouse.run_named_queries(spark, wh, AS_OF)
+
+
+# Streams
+
+def _registry_ids(spark: SparkSession, root: str) -> DataFrame:
+    return _landing(spark, root).registered_ids
+
+
+def stream_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Stream raw readings into a fresh bronze store and return what it holds."""
+    store = new_work_dir(configure(spark), "stream")
+    path = streams.stream_bronze(spark, streams.feed_source(root, "telemetry_raw"), store)
+    return spark.read.parquet(path)
+
+
+def stream_silver(spark: SparkSession, root: str) -> DataFrame:
+    store = new_work_dir(configure(spark), "stream")
+    streams.run_telemetry_silver(spark, streams.feed_source(root, "telemetry_raw"),
+                                 _registry_ids(spark, root), store)
+    return streams.silver_telemetry_table(spark, store)
+
+
+def stream_events_silver(spark: SparkSession, root: str) -> DataFrame:
+    store = new_work_dir(configure(spark), "stream")
+    streams.run_events_silver(spark, streams.feed_source(root, "asset_events_raw"),
+                              _registry_ids(spark, root), store)
+    return streams.silver_events_table(spark, store)
+
+
+def stream_hourly_energy(spark: SparkSession, root: str) -> DataFrame:
+    store = new_work_dir(configure(spark), "stream")
+    streams.run_telemetry_silver(spark, streams.feed_source(root, "telemetry_raw"),
+                                 _registry_ids(spark, root), store,
+                                 refreshers=(streams.refresh_hourly_energy,))
+    return streams.gold_table(spark, store, "hourly_energy", [
+        "timestamp", "site_id", "building_id", "asset_id", "avg_power", "energy_kwh"])
+
+
+def stream_daily_asset_metrics(spark: SparkSession, root: str) -> DataFrame:
+    store = new_work_dir(configure(spark), "stream")
+    ids = _registry_ids(spark, root)
+    refresh = (streams.refresh_asset_daily_metrics,)
+    streams.run_telemetry_silver(spark, streams.feed_source(root, "telemetry_raw"), ids, store,
+                                 refreshers=refresh)
+    streams.run_events_silver(spark, streams.feed_source(root, "asset_events_raw"), ids, store,
+                              refreshers=refresh)
+    return streams.gold_table(spark, store, "asset_daily_metrics", [
+        "date", "asset_id", "total_energy_kwh", "avg_temperature", "total_faults"])
