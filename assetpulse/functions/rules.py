@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Texts that count as a missing value when they make up the whole field
@@ -52,10 +52,15 @@ def null_tokens_to_null(c: Column | str) -> Column:
     return F.when(col.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(col)
 
 
+# White space stripped from both ends of ids and numbers: space, tab, line
+# feed, carriage return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(c: Column | str) -> Column:
     """Remove spaces, tabs and line breaks at both ends (``trim`` only drops spaces)."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def is_number(c: Column | str) -> Column:
@@ -80,6 +85,18 @@ def non_number_text(c: Column | str) -> Column:
     return F.when(~is_number(col), col)
 
 
+def computed_once(df: DataFrame, cols: list[Column]) -> DataFrame:
+    """``df`` with derived columns that are evaluated exactly once per row.
+
+    Catalyst pushes a filter below a projection by copying the projected
+    expressions into the predicate, so a predicate that tests a costly parsed
+    value twice (a range test) parses it twice, and large inlined predicates
+    can exceed the code-generation limits. Emitting the derived columns from a
+    one-row generator keeps them below every later filter.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*cols))))
+
+
 def parse_time(c: Column | str) -> Column:
     """The instant named by an exact ``yyyy-MM-dd HH:mm:ss`` text, else null.
 

@@ -78,11 +78,10 @@ def event_compare_key() -> Column:
 
 def parse_readings(tb: DataFrame) -> DataFrame:
     """Telemetry bronze with parsed time and measure values alongside the text."""
-    return tb.select(
-        "*",
+    return R.computed_once(tb, [
         R.parse_time("timestamp").alias("_ts"),
         *[R.number_value(m).alias(f"_{m}") for m in R.MEASURES],
-    )
+    ])
 
 
 def readings_passing(parsed: DataFrame) -> Column:

@@ -62,6 +62,20 @@ def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMAS[name]).parquet(f"{root}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Hash-spread a feed that arrives in fewer input splits than the cluster has cores.
+
+    Parsing the text feeds is the costly step; a feed stored as one large
+    Parquet row group would otherwise be parsed by a single task. Spreading
+    on the unique ``ingest_seq`` is even and deterministic. A large feed
+    already has many splits and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, "ingest_seq")
+
+
 @dataclass(frozen=True)
 class Feeds:
     """The three raw feeds of one landing, as lazily read DataFrames."""
@@ -74,8 +88,8 @@ class Feeds:
     def from_folder(cls, spark: SparkSession, root: str) -> "Feeds":
         return cls(
             assets=read_feed(spark, root, "asset_registry"),
-            telemetry=read_feed(spark, root, "telemetry_raw"),
-            events=read_feed(spark, root, "asset_events_raw"),
+            telemetry=spread(read_feed(spark, root, "telemetry_raw")),
+            events=spread(read_feed(spark, root, "asset_events_raw")),
         )
 
 
