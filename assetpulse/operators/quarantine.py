@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from assetpulse.functions import rules as R
 from assetpulse.operators.cleaning import event_compare_key, telemetry_compare_key
+from assetpulse.sources.json_feed import record_findings
 
 
 def _firsts(df: DataFrame, key: Column) -> DataFrame:
@@ -62,3 +63,50 @@ def quarantine_rows(telemetry_b: DataFrame, events_b: DataFrame, ids: DataFrame)
         F.lit("telemetry").alias("feed"), "ingest_seq", "reasons")
     e = event_rejects(events_b, ids).select(F.lit("events").alias("feed"), "ingest_seq", "reasons")
     return t.unionByName(e)
+
+
+SEVERE_MISMATCH_SHARE = 0.5
+BATCH_KEYS = ("feed", "source", "batch_hour")
+
+
+def json_records_by_batch(json_raw: DataFrame) -> DataFrame:
+    """JSON records with their batch (gateway, landing hour) and a mismatch flag.
+
+    A record mismatches when it is unreadable, misses an expected field or
+    carries one of the wrong kind; extra fields are harmless.
+    """
+    return record_findings(json_raw).select(
+        "*", F.lit("json").alias("feed"), F.col("gateway_id").alias("source"),
+        F.date_trunc("hour", "received_at").alias("batch_hour"),
+        F.exists("findings", lambda f: f["finding"] != "unexpected_field").alias("mismatch"))
+
+
+def text_records_by_batch(telemetry_b: DataFrame) -> DataFrame:
+    """Text readings with their batch (landing hour) and a mismatch flag.
+
+    A reading mismatches when its time is not a valid instant or a measure is
+    present but does not read as a number.
+    """
+    mismatch = ~R.is_valid_time("timestamp")
+    for m in R.MEASURES:
+        mismatch = mismatch | (F.col(m).isNotNull() & ~R.is_number(m))
+    return telemetry_b.select(
+        "*", F.lit("telemetry").alias("feed"), F.lit(None).cast("string").alias("source"),
+        F.date_trunc("hour", "ingested_at").alias("batch_hour"), mismatch.alias("mismatch"))
+
+
+def batch_verdicts(records: DataFrame, threshold: float = SEVERE_MISMATCH_SHARE) -> DataFrame:
+    """Per landed batch: records, mismatched records, their share and whether to divert it."""
+    stats = records.groupBy(*BATCH_KEYS).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("mismatch")).alias("mismatched_records"))
+    share = F.col("mismatched_records") / F.col("records")
+    return stats.select("*", share.alias("mismatch_share"),
+                        (share > F.lit(threshold)).alias("diverted"))
+
+
+def with_verdict(records: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Each record with its batch's ``diverted`` flag (one verdict row per batch)."""
+    v = verdicts.select(*BATCH_KEYS, "diverted")
+    return records.join(v, [records[k].eqNullSafe(v[k]) for k in BATCH_KEYS], "inner").drop(
+        *[v[k] for k in BATCH_KEYS])

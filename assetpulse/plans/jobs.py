@@ -135,6 +135,28 @@ def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
     return t.unionByName(e)
 
 
+def schema_mismatch_divert(spark: SparkSession, root: str) -> DataFrame:
+    """Judge every landed batch; store diverted batches' records apart from the loaded ones.
+
+    Returns one verdict per batch (feed, source, batch_hour, records,
+    mismatched_records, mismatch_share, diverted).
+    """
+    w = _landing(spark, root)
+    out = new_work_dir(spark, "divert")
+    json_rows = quarantine.json_records_by_batch(read_feed(spark, root, "telemetry_json"))
+    text_rows = quarantine.text_records_by_batch(w.telemetry_bronze)
+    keys = list(quarantine.BATCH_KEYS) + ["mismatch"]
+    verdicts = quarantine.batch_verdicts(
+        json_rows.select(*keys).unionByName(text_rows.select(*keys)))
+    store.write_table(verdicts, f"{out}/verdicts")
+    stored = spark.read.parquet(f"{out}/verdicts")
+    for name, rows in (("json", json_rows), ("telemetry", text_rows)):
+        judged = quarantine.with_verdict(rows, stored)
+        store.write_table(judged.where("diverted"), f"{out}/diverted_{name}")
+        store.write_table(judged.where("NOT diverted"), f"{out}/accepted_{name}")
+    return stored
+
+
 def missing_reading_flags(spark: SparkSession, root: str) -> DataFrame:
     w = _landing(spark, root)
     return cleaning.missing_reading_flags(w.telemetry_bronze, w.registered_ids)

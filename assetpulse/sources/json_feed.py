@@ -60,8 +60,8 @@ def json_telemetry_scan(raw: DataFrame) -> DataFrame:
     return p.select("ingest_seq", "received_at", *cols, corrupt.alias("corrupt_record"))
 
 
-def schema_check(raw: DataFrame) -> DataFrame:
-    """(finding, field_name, records) for every departure from the expected fields."""
+def record_findings(raw: DataFrame) -> DataFrame:
+    """Each landed record with ``findings``: its departures from the expected fields."""
     p = _parsed(raw)
     expected = F.array(*[F.lit(n) for n in TELEMETRY_PAYLOAD])
     keys = F.when(p["_obj"], F.json_object_keys("record"))
@@ -79,6 +79,11 @@ def schema_check(raw: DataFrame) -> DataFrame:
         F.array_distinct(F.array_except(F.coalesce(keys, F.array().cast("array<string>")),
                                         expected)),
         lambda k: F.struct(F.lit("unexpected_field").alias("finding"), k.alias("field_name")))
-    per_record = p.select(F.explode(F.concat(findings, unexpected)).alias("f"))
+    return p.select(*raw.columns, F.concat(findings, unexpected).alias("findings"))
+
+
+def schema_check(raw: DataFrame) -> DataFrame:
+    """(finding, field_name, records) for every departure from the expected fields."""
+    per_record = record_findings(raw).select(F.explode("findings").alias("f"))
     return per_record.groupBy("f.finding", "f.field_name").agg(
         F.count(F.lit(1)).alias("records"))
