@@ -454,4 +454,165 @@ ORACLE_SQL: dict[str, str] = {
                coalesce(CAST(q.e AS DOUBLE), 0.0) AS total_energy_kwh,
                coalesce(q.t, 0.0) AS avg_temperature, coalesce(v.n, 0)::BIGINT AS total_faults
         FROM q FULL JOIN v ON q.date = v.date AND q.asset_id = v.asset_id"""),
+    "quality_audit": _with(
+        "q AS (" + " UNION ALL ".join(
+            ["SELECT 'assets' AS feed, 'total_records' AS metric, count(*) AS value FROM ab",
+             "SELECT 'assets', 'duplicates', count(*) - count(DISTINCT asset_id) "
+             "- CASE WHEN count_if(asset_id IS NULL) > 0 THEN 1 ELSE 0 END FROM ab",
+             "SELECT 'telemetry', 'total_records', count(*) FROM tb",
+             "SELECT 'telemetry', 'duplicates', count_if(ingest_seq > first_seq) FROM tk",
+             "SELECT 'events', 'total_records', count(*) FROM eb",
+             "SELECT 'events', 'duplicates', count_if(ingest_seq > first_seq) FROM ek"]
+            + [f"SELECT 'assets', 'missing:{c}', count_if({c} IS NULL) FROM ab" for c in _A]
+            + [f"SELECT 'telemetry', 'missing:{c}', count_if({c} IS NULL) FROM tb" for c in _T]
+            + [f"SELECT 'events', 'missing:{c}', count_if({c} IS NULL) FROM eb" for c in _E]
+            + [f"SELECT '{f}', 'invalid_asset_ids_count', count_if(asset_id IS NULL OR "
+               f"{_trimmed('asset_id')} NOT IN (SELECT asset_id FROM reg)) FROM {t}"
+               for f, t in (("telemetry", "tb"), ("events", "eb"))]
+            + ["SELECT 'telemetry', 'invalid_timestamps_count', count_if(ts IS NULL) FROM tv",
+               "SELECT 'events', 'invalid_timestamps_count', count_if(ts IS NULL) FROM ek",
+               "SELECT 'telemetry', 'temp_outliers_count', "
+               "count_if(temperature_n < -50 OR temperature_n > 100) FROM tv",
+               "SELECT 'telemetry', 'power_outliers_count', "
+               "count_if(power_consumption_n < 0 OR power_consumption_n > 2000) FROM tv",
+               "SELECT 'telemetry', 'late_arriving_count', "
+               "count_if(ts < (SELECT max(ts) FROM tv) - INTERVAL 24 HOUR) FROM tv"])
+        + ") SELECT feed, metric, CAST(value AS BIGINT) AS value FROM q"),
+    "partitioned_fact_write": _with("""
+        SELECT 'fact_telemetry' AS table_name, CAST(timestamp AS DATE) AS date, site_id,
+               count(*) AS rows FROM st GROUP BY ALL
+        UNION ALL
+        SELECT 'fact_energy', CAST(timestamp AS DATE), site_id, count(*) FROM st GROUP BY ALL"""),
 }
+
+# Independent statements of the JSON landing and the schema findings.
+_NUMERIC_KINDS = "('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE', 'UHUGEINT')"
+_JSON_TEXT = ("timestamp", "site_id", "building_id", "asset_id", "sensor_id", "operating_mode")
+
+
+def _jkind(f: str) -> str:
+    return f"CASE WHEN obj THEN json_type(record, '$.\"{f}\"') END"
+
+
+def _jpresent(f: str) -> str:
+    return f"(obj AND list_contains(keys, '{f}'))"
+
+
+def _jfits(f: str) -> str:
+    expected = (f"{_jkind(f)} IN {_NUMERIC_KINDS}" if f in _M else f"{_jkind(f)} = 'VARCHAR'")
+    return f"(NOT {_jpresent(f)} OR coalesce({_jkind(f)}, 'NULL') = 'NULL' OR {expected})"
+
+
+_JSON_BASE = f"""
+WITH jb AS (
+  SELECT *, obj AND {" AND ".join(_jfits(f) for f in _T)} AS fits
+  FROM (SELECT *, CASE WHEN obj THEN json_keys(record) END AS keys
+        FROM (SELECT *, coalesce(json_valid(record), false)
+                        AND CASE WHEN json_valid(record) THEN json_type(record) END = 'OBJECT'
+                        AS obj
+              FROM telemetry_json)))
+"""
+
+ORACLE_SQL["json_telemetry_scan"] = _JSON_BASE + "SELECT ingest_seq, received_at, " + ", ".join(
+    (f"CASE WHEN obj AND {_jkind(f)} IN {_NUMERIC_KINDS} "
+     f"THEN CAST(json_extract(record, '$.\"{f}\"') AS DOUBLE) END AS {f}") if f in _M else
+    (f"CASE WHEN obj AND {_jkind(f)} = 'VARCHAR' "
+     f"THEN json_extract_string(record, '$.\"{f}\"') END AS {f}")
+    for f in _T) + ", CASE WHEN NOT fits THEN record END AS corrupt_record FROM jb"
+
+ORACLE_SQL["schema_check"] = _JSON_BASE + ", fi AS (" + " UNION ALL ".join(
+    ["SELECT 'malformed_record' AS finding, CAST(NULL AS VARCHAR) AS field_name, ingest_seq "
+     "FROM jb WHERE NOT obj"]
+    + [f"SELECT 'missing_field', '{f}', ingest_seq FROM jb WHERE obj AND NOT {_jpresent(f)}"
+       for f in _T]
+    + [f"SELECT 'wrong_type', '{f}', ingest_seq FROM jb WHERE obj AND NOT {_jfits(f)}"
+       for f in _T]
+    + ["SELECT DISTINCT 'unexpected_field', k, ingest_seq FROM "
+       "(SELECT ingest_seq, unnest(keys) AS k FROM jb WHERE obj) WHERE k NOT IN ("
+       + ", ".join(f"'{f}'" for f in _T) + ")"]
+) + ") SELECT finding, field_name, count(*) AS records FROM fi GROUP BY ALL"
+
+ORACLE_SQL["dq_headline"] = "WITH a AS (" + ORACLE_SQL["quality_audit"] + """)
+SELECT
+  sum(value) FILTER (WHERE feed = 'assets' AND metric = 'total_records') AS assets_total,
+  sum(value) FILTER (WHERE feed = 'assets' AND metric = 'duplicates') AS assets_duplicates,
+  sum(value) FILTER (WHERE feed = 'telemetry' AND metric = 'total_records') AS telemetry_total,
+  sum(value) FILTER (WHERE feed = 'telemetry' AND metric = 'duplicates') AS telemetry_duplicates,
+  sum(value) FILTER (WHERE feed = 'events' AND metric = 'total_records') AS events_total,
+  sum(value) FILTER (WHERE feed = 'events' AND metric = 'duplicates') AS events_duplicates,
+  sum(value) FILTER (WHERE feed = 'telemetry' AND metric = 'invalid_asset_ids_count')
+    AS telemetry_unknown_assets,
+  sum(value) FILTER (WHERE feed = 'telemetry' AND metric = 'invalid_timestamps_count')
+    AS telemetry_invalid_times,
+  sum(value) FILTER (WHERE feed = 'telemetry' AND metric = 'late_arriving_count')
+    AS telemetry_late,
+  sum(value) FILTER (WHERE feed = 'telemetry' AND metric IN
+    ('temp_outliers_count', 'power_outliers_count')) AS telemetry_outliers
+FROM a"""
+ORACLE_SQL["dq_headline"] = "SELECT " + ", ".join(
+    f"CAST({c} AS BIGINT) AS {c}" for c in (
+        "assets_total", "assets_duplicates", "telemetry_total", "telemetry_duplicates",
+        "events_total", "events_duplicates", "telemetry_unknown_assets",
+        "telemetry_invalid_times", "telemetry_late", "telemetry_outliers")
+) + " FROM (" + ORACLE_SQL["dq_headline"] + ")"
+
+# The declared keys, required columns and references of the star tables.
+_STAR = {
+    "dim_site": ("SELECT * FROM ds", "site_id", ["site_name"]),
+    "dim_building": ("SELECT DISTINCT building_id, replace(building_id, 'BLDG_', 'Building ') "
+                     "AS building_name, site_id FROM sa WHERE building_id IS NOT NULL "
+                     "AND site_id IS NOT NULL", "building_id", ["building_name"]),
+    "dim_asset": ("SELECT * FROM sa", "asset_id", ["asset_name"]),
+    "dim_time": ("SELECT DISTINCT strftime(t, '%Y-%m-%d %H:%M:%S') AS time_id FROM "
+                 "(SELECT timestamp AS t FROM st UNION ALL SELECT timestamp FROM se)",
+                 "time_id", []),
+    "fact_telemetry": ("SELECT strftime(timestamp, '%Y-%m-%d %H:%M:%S') AS timestamp, site_id, "
+                       "building_id, asset_id FROM st", None, ["timestamp", "asset_id"]),
+    "fact_energy": ("SELECT strftime(timestamp, '%Y-%m-%d %H:%M:%S') AS timestamp, site_id, "
+                    "building_id, asset_id FROM st", None, ["timestamp", "asset_id"]),
+    "fact_event": ("SELECT event_id, strftime(timestamp, '%Y-%m-%d %H:%M:%S') AS timestamp, "
+                   "asset_id FROM se", "event_id", ["timestamp", "asset_id"]),
+}
+_REFS = [
+    ("dim_building", "site_id", "dim_site", "site_id"),
+    ("dim_asset", "site_id", "dim_site", "site_id"),
+    ("dim_asset", "building_id", "dim_building", "building_id"),
+    ("dim_asset", "parent_asset_id", "dim_asset", "asset_id"),
+    ("fact_telemetry", "timestamp", "dim_time", "time_id"),
+    ("fact_telemetry", "site_id", "dim_site", "site_id"),
+    ("fact_telemetry", "building_id", "dim_building", "building_id"),
+    ("fact_telemetry", "asset_id", "dim_asset", "asset_id"),
+    ("fact_energy", "timestamp", "dim_time", "time_id"),
+    ("fact_energy", "site_id", "dim_site", "site_id"),
+    ("fact_energy", "building_id", "dim_building", "building_id"),
+    ("fact_energy", "asset_id", "dim_asset", "asset_id"),
+    ("fact_event", "timestamp", "dim_time", "time_id"),
+    ("fact_event", "asset_id", "dim_asset", "asset_id"),
+]
+
+
+def _constraint_sql() -> str:
+    ctes = ",\n".join(f"x_{t} AS ({body})" for t, (body, _, _) in _STAR.items())
+    parts = []
+    for t, (_, pk, required) in _STAR.items():
+        if pk:
+            parts.append(f"SELECT '{t}' AS table_name, 'pk:{pk}' AS rule, "
+                         f"count(*) - count(DISTINCT {pk}) - CASE WHEN count_if({pk} IS NULL) > 0 "
+                         f"THEN 1 ELSE 0 END AS violations FROM x_{t}")
+        for c in required:
+            parts.append(f"SELECT '{t}', 'not_null:{c}', count_if({c} IS NULL) FROM x_{t}")
+    for t, c, rt, rc in _REFS:
+        parts.append(f"SELECT '{t}', 'fk:{c}', count(*) FROM x_{t} WHERE {c} IS NOT NULL "
+                     f"AND {c} NOT IN (SELECT {rc} FROM x_{rt} WHERE {rc} IS NOT NULL)")
+    return (f"WITH {PRELUDE.strip()},\n{ctes},\nq AS ({' UNION ALL '.join(parts)})\n"
+            "SELECT table_name, rule, CAST(violations AS BIGINT) AS violations FROM q")
+
+
+ORACLE_SQL["constraint_violations"] = _constraint_sql()
+
+ORACLE_SQL["run_named_queries"] = " UNION ALL ".join(
+    f"SELECT '{q}' AS query_name, 'ok' AS status, "
+    f"(SELECT count(*) FROM ({ORACLE_SQL[q]}))"
+    f"::BIGINT AS row_count"
+    for q in ("top_energy_assets", "avg_daily_site_energy", "frequent_fault_assets",
+              "silent_assets", "hourly_building_utilization", "site_energy_spikes"))
