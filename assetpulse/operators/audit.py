@@ -198,12 +198,87 @@ def _duplicate_count(df: DataFrame, key: Column) -> DataFrame:
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("duplicates"))
 
 
+def telemetry_flags(telemetry_b: DataFrame, ids: DataFrame) -> DataFrame:
+    """One narrow row per landed reading with everything the audit asks of it.
+
+    Parsing is the costly part of the audit; this frame parses each reading
+    once, so it can be stored and every figure, sample and id list read from
+    it instead of from the raw feed.
+    """
+    parsed = R.computed_once(telemetry_b, [
+        R.parse_time("timestamp").alias("parsed_time"),
+        R.number_value("temperature").alias("temperature_value"),
+        R.number_value("power_consumption").alias("power_value"),
+    ])
+    return _known_flag(parsed, ids).select(
+        "ingest_seq", "timestamp", "asset_id", "parsed_time", "temperature_value",
+        "power_value", (~F.col("_known")).alias("unknown_asset"),
+        *[F.col(c).isNull().alias(f"null__{c}") for c in TELEMETRY_PAYLOAD])
+
+
+def _late_flag(flags: DataFrame, hours: int) -> DataFrame:
+    newest = flags.agg(F.max("parsed_time").alias("_m"))
+    # A one-row aggregate: broadcasting it is bounded by construction.
+    late = F.coalesce(F.col("parsed_time") < F.col("_m") - F.make_dt_interval(
+        F.lit(0), F.lit(hours)), F.lit(False))
+    return flags.crossJoin(F.broadcast(newest)).withColumn("late", late).drop("_m")
+
+
+def telemetry_figures(flags: DataFrame, telemetry_b: DataFrame,
+                      hours: int = R.LATE_AFTER_HOURS) -> DataFrame:
+    """Telemetry audit figures from the flags, plus the duplicate count from the feed."""
+    row = _late_flag(flags, hours).agg(
+        F.count(F.lit(1)).alias("total_records"),
+        *[F.count_if(F.col(f"null__{c}")).alias(f"missing:{c}") for c in TELEMETRY_PAYLOAD],
+        F.count_if(F.col("unknown_asset")).alias("invalid_asset_ids_count"),
+        F.count_if(F.col("parsed_time").isNull()).alias("invalid_timestamps_count"),
+        F.count_if(R.out_of_range(F.col("temperature_value"), R.TEMPERATURE_RANGE)).alias(
+            "temp_outliers_count"),
+        F.count_if(R.out_of_range(F.col("power_value"), R.POWER_RANGE)).alias(
+            "power_outliers_count"),
+        F.count_if(F.col("late")).alias("late_arriving_count"),
+    ).crossJoin(_duplicate_count(telemetry_b, telemetry_compare_key(telemetry_b)))
+    metrics = (["total_records", "duplicates"] + [f"missing:{c}" for c in TELEMETRY_PAYLOAD]
+               + ["invalid_asset_ids_count", "invalid_timestamps_count", "temp_outliers_count",
+                  "power_outliers_count", "late_arriving_count"])
+    return _long("telemetry", row, metrics)
+
+
+def flagged_samples(flags: DataFrame, n: int = SAMPLE_SIZE,
+                    hours: int = R.LATE_AFTER_HOURS) -> DataFrame:
+    """``outlier_samples`` taken from stored flags instead of the raw feed."""
+    f = _late_flag(flags, hours)
+    sets = [
+        f.where(R.out_of_range(F.col("temperature_value"), R.TEMPERATURE_RANGE)).select(
+            F.lit("temperature").alias("sample_set"), "ingest_seq", "timestamp", "asset_id",
+            F.col("temperature_value").alias("value")),
+        f.where(R.out_of_range(F.col("power_value"), R.POWER_RANGE)).select(
+            F.lit("power").alias("sample_set"), "ingest_seq", "timestamp", "asset_id",
+            F.col("power_value").alias("value")),
+        f.where("late").select(
+            F.lit("late").alias("sample_set"), "ingest_seq", "timestamp", "asset_id",
+            F.lit(None).cast("double").alias("value")),
+    ]
+    firsts = reduce(DataFrame.unionByName, [s.orderBy("ingest_seq").limit(n) for s in sets])
+    rank = F.row_number().over(Window.partitionBy("sample_set").orderBy("ingest_seq"))
+    return firsts.select("sample_set", rank.cast("int").alias("rank"), "ingest_seq",
+                         "timestamp", "asset_id", "value")
+
+
+def flagged_unknown_ids(flags: DataFrame) -> DataFrame:
+    """``unknown_asset_ids`` taken from stored flags."""
+    return flags.where("unknown_asset").groupBy("asset_id").agg(
+        F.min("ingest_seq").alias("first_seq"))
+
+
 def quality_audit(assets_b: DataFrame, telemetry_b: DataFrame, events_b: DataFrame,
-                  ids: DataFrame, hours: int = R.LATE_AFTER_HOURS) -> DataFrame:
+                  ids: DataFrame, hours: int = R.LATE_AFTER_HOURS,
+                  flags: DataFrame | None = None) -> DataFrame:
     """All audit figures as (feed, metric, value), zero counts included.
 
     Per feed, one aggregate computes the volume, null, id, time and range
-    checks together from row flags; duplicates come from one grouped count.
+    checks together; duplicates come from one grouped count. Pass stored
+    ``flags`` (see :func:`telemetry_flags`) to avoid parsing the readings again.
     """
     def miss(cols: tuple[str, ...]) -> list[Column]:
         return [F.count_if(F.col(c).isNull()).alias(f"missing:{c}") for c in cols]
@@ -212,20 +287,8 @@ def quality_audit(assets_b: DataFrame, telemetry_b: DataFrame, events_b: DataFra
     a = a.crossJoin(_duplicate_count(assets_b, F.struct("asset_id")))
     a_metrics = ["total_records", "duplicates"] + [f"missing:{c}" for c in ASSET_PAYLOAD]
 
-    t = _known_flag(_with_newest(telemetry_b), ids)
-    t = t.agg(
-        F.count(F.lit(1)).alias("total_records"), *miss(TELEMETRY_PAYLOAD),
-        F.count_if(~F.col("_known")).alias("invalid_asset_ids_count"),
-        F.count_if(F.col("_ts").isNull()).alias("invalid_timestamps_count"),
-        F.count_if(R.out_of_range(R.number_value("temperature"), R.TEMPERATURE_RANGE)).alias(
-            "temp_outliers_count"),
-        F.count_if(R.out_of_range(R.number_value("power_consumption"), R.POWER_RANGE)).alias(
-            "power_outliers_count"),
-        F.count_if(_late(hours)).alias("late_arriving_count"),
-    ).crossJoin(_duplicate_count(telemetry_b, telemetry_compare_key(telemetry_b)))
-    t_metrics = (["total_records", "duplicates"] + [f"missing:{c}" for c in TELEMETRY_PAYLOAD]
-                 + ["invalid_asset_ids_count", "invalid_timestamps_count", "temp_outliers_count",
-                    "power_outliers_count", "late_arriving_count"])
+    flags = telemetry_flags(telemetry_b, ids) if flags is None else flags
+    t = telemetry_figures(flags, telemetry_b, hours)
 
     e = _known_flag(events_b, ids).agg(
         F.count(F.lit(1)).alias("total_records"), *miss(EVENT_PAYLOAD),
@@ -236,8 +299,7 @@ def quality_audit(assets_b: DataFrame, telemetry_b: DataFrame, events_b: DataFra
                  + ["invalid_asset_ids_count", "invalid_timestamps_count"])
 
     return reduce(DataFrame.unionByName, [
-        _long("assets", a, a_metrics), _long("telemetry", t, t_metrics),
-        _long("events", e, e_metrics),
+        _long("assets", a, a_metrics), t, _long("events", e, e_metrics),
     ])
 
 

@@ -111,7 +111,7 @@ def dim_time(silver_telemetry: DataFrame, silver_events: DataFrame) -> DataFrame
     )
 
 
-def number_rows(df: DataFrame, order_col: str, out: str, rows_per_bucket: int = 1 << 20,
+def number_rows(df: DataFrame, order_col: str, out: str, rows_per_bucket: int = 1 << 16,
                 max_buckets: int = 1 << 20) -> DataFrame:
     """Number rows 1..N by a unique ``order_col``, the same on every run.
 

@@ -36,10 +36,12 @@ class ConstraintViolation(RuntimeError):
     """The star tables break declared rules; nothing was published."""
 
 
-def quality_report(landing: Landing, run_at: str) -> DataFrame:
-    """The audit as one nested document: execution_time, summary per feed, details."""
-    figures = audit.quality_audit(landing.assets_bronze, landing.telemetry_bronze,
-                                  landing.events_bronze, landing.registered_ids)
+def quality_report(figures: DataFrame, flags: DataFrame, run_at: str) -> DataFrame:
+    """The audit as one nested document: execution_time, summary per feed, details.
+
+    ``figures`` are the (feed, metric, value) audit rows and ``flags`` the
+    per-reading flags they were counted from.
+    """
 
     def feed_summary(feed: str, plain: list[str]) -> DataFrame:
         rows = figures.where(F.col("feed") == feed)
@@ -56,10 +58,11 @@ def quality_report(landing: Landing, run_at: str) -> DataFrame:
                .crossJoin(feed_summary("telemetry", base + ids_times + tele_extra))
                .crossJoin(feed_summary("events", base + ids_times)))
 
-    unknown = audit.unknown_asset_ids(landing.telemetry_bronze, landing.registered_ids).agg(
+    # The distinct unknown ids of the whole feed: one list, as the report carries it.
+    unknown = audit.flagged_unknown_ids(flags).agg(
         F.transform(F.sort_array(F.collect_list(F.struct("first_seq", "asset_id"))),
                     lambda s: s["asset_id"]).alias("invalid_asset_ids"))
-    samples = audit.outlier_samples(landing.telemetry_bronze)
+    samples = audit.flagged_samples(flags)
 
     def sample_list(sample_set: str, out: str, value_name: str | None) -> DataFrame:
         cols = [F.col("rank"), F.col("timestamp"), F.col("asset_id")]
@@ -83,10 +86,22 @@ def quality_report(landing: Landing, run_at: str) -> DataFrame:
 
 
 def write_quality_report(landing: Landing, path: str, run_at: str) -> DataFrame:
-    """Write the report as one JSON document and return the audit figures."""
-    quality_report(landing, run_at).coalesce(1).write.mode("overwrite").json(path)
-    return audit.quality_audit(landing.assets_bronze, landing.telemetry_bronze,
-                               landing.events_bronze, landing.registered_ids)
+    """Audit the feeds, store the figures and the JSON report; return the stored figures.
+
+    The per-reading flags are stored first (``path/telemetry_flags``), so the
+    readings are parsed once; figures, samples and id lists are read from them.
+    """
+    spark = landing.spark
+    store.write_table(audit.telemetry_flags(landing.telemetry_bronze, landing.registered_ids),
+                      f"{path}/telemetry_flags")
+    flags = spark.read.parquet(f"{path}/telemetry_flags")
+    figures = audit.quality_audit(landing.assets_bronze, landing.telemetry_bronze,
+                                  landing.events_bronze, landing.registered_ids, flags=flags)
+    store.write_table(figures, f"{path}/figures")
+    stored = spark.read.parquet(f"{path}/figures")
+    quality_report(stored, flags, run_at).coalesce(1).write.mode("overwrite").json(
+        f"{path}/report")
+    return stored
 
 
 def build_warehouse(spark: SparkSession, landing_root: str, warehouse_root: str,

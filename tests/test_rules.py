@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from assetpulse.plans import jobs, warehouse
+from assetpulse.plans.landing import Landing
 from assetpulse.sources import store
 
 from .landing import asset, build, event, reading
@@ -297,3 +298,26 @@ def test_severely_mismatched_batch_is_diverted_whole(spark):
     verdicts = {(r["feed"], r["source"]): r["diverted"] for r in
                 jobs.schema_mismatch_divert(spark, root).collect()}
     assert verdicts == {("json", "G1"): True, ("json", "G2"): False, ("telemetry", None): False}
+
+
+def test_quality_report_is_one_json_document_matching_the_figures(spark, tmp_path):
+    root = build(spark, [asset(1, "A1"), asset(2, "A1", name="again")],
+                 [reading(1, "2025-03-04 12:00:00", "A1", temperature="150"),
+                  reading(2, "2025-03-01 12:00:00", "ZZ", power="-1"),
+                  reading(3, "bad", "A1")])
+    path = str(tmp_path / "audit")
+    figures = {(r["feed"], r["metric"]): r["value"] for r in
+               warehouse.write_quality_report(Landing(spark, root), path, "2025-03-31 00:00:00")
+               .collect()}
+    report = spark.read.json(f"{path}/report")
+    assert report.count() == 1
+    doc = report.first().asDict(recursive=True)
+    assert doc["execution_time"] == "2025-03-31 00:00:00"
+    tele = doc["summary"]["telemetry"]
+    assert tele["total_records"] == figures[("telemetry", "total_records")] == 3
+    assert tele["temp_outliers_count"] == 1 and tele["power_outliers_count"] == 1
+    assert tele["late_arriving_count"] == 1 and tele["invalid_timestamps_count"] == 1
+    assert doc["summary"]["assets"]["duplicates"] == 1
+    assert doc["details"]["telemetry"]["invalid_asset_ids"] == ["ZZ"]
+    assert [s["asset_id"] for s in doc["details"]["telemetry"]["late_arriving_samples"]] == ["ZZ"]
+    assert doc["summary"]["telemetry"]["missing_values"]["timestamp"] == 0
