@@ -10,8 +10,9 @@ Parameters default to the values the operations dashboard uses.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from assetpulse.operators import analytics, audit, cleaning, hierarchy, quarantine, star
+from assetpulse.operators import analytics, audit, cleaning, gold, hierarchy, quarantine, star
 from assetpulse.plans import warehouse
 from assetpulse.plans.landing import Landing, gold_from
 from assetpulse.session import configure, new_work_dir
@@ -295,7 +296,15 @@ def site_assets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def asset_daily_history(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.asset_daily_history(_landing(spark, root).asset_daily_metrics, ASSET)
+    """One asset's daily figures; the asset filter is applied to both inputs first.
+
+    Filtering the combined metrics instead would not reach below the full outer
+    join, so every asset's days would be aggregated before one was kept.
+    """
+    w = _landing(spark, root)
+    mine = F.col("asset_id") == F.lit(ASSET)
+    metrics = gold.asset_daily_metrics(w.silver_telemetry.where(mine), w.silver_events.where(mine))
+    return analytics.asset_daily_history(metrics, ASSET)
 
 
 def asset_kpis(spark: SparkSession, root: str) -> DataFrame:

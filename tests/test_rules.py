@@ -321,3 +321,40 @@ def test_quality_report_is_one_json_document_matching_the_figures(spark, tmp_pat
     assert doc["details"]["telemetry"]["invalid_asset_ids"] == ["ZZ"]
     assert [s["asset_id"] for s in doc["details"]["telemetry"]["late_arriving_samples"]] == ["ZZ"]
     assert doc["summary"]["telemetry"]["missing_values"]["timestamp"] == 0
+
+
+def test_partitioned_facts_prune_and_rewrite_only_present_partitions(spark, tmp_path):
+    readings = [reading(1, "2025-03-03 00:00:00", "A1", site="S1"),
+                reading(2, "2025-03-03 01:00:00", "B1", site="S2"),
+                reading(3, "2025-03-04 00:00:00", "A1", site="S1"),
+                reading(4, "2025-03-04 00:00:00", "A2", site=None)]
+    root = build(spark, [asset(1, "A1"), asset(2, "A2"), asset(3, "B1")], readings)
+    path = str(tmp_path / "fact_energy")
+    store.partitioned_write(jobs.fact_energy(spark, root), path)
+    stored = spark.read.parquet(path)
+    assert stored.count() == 4 and stored.where("site_id IS NULL").count() == 1
+    picked = stored.where("date = DATE'2025-03-03' AND site_id = 'S1'")
+    assert picked.count() == 1
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert "date" in filters and "site_id" in filters
+    newer = build(spark, [asset(1, "A1")], [reading(9, "2025-03-04 05:00:00", "A1", site="S1")])
+    store.partitioned_write(jobs.fact_energy(spark, newer), path)
+    again = spark.read.parquet(path)
+    assert again.where("date = DATE'2025-03-04' AND site_id = 'S1'").count() == 1
+    assert again.where("date = DATE'2025-03-03'").count() == 2
+
+
+def test_csv_scan_numbers_rows_in_file_order_and_keeps_text(spark, tmp_path):
+    from assetpulse.sources.feeds import ASSET_PAYLOAD, csv_scan
+
+    folder = tmp_path / "registry"
+    folder.mkdir()
+    header = ",".join(ASSET_PAYLOAD)
+    (folder / "a.csv").write_text(header + "\nA1,Pump one,Pump,Acme ,2020-01-01,SITE_A,BLDG_1,\n"
+                                  "A2,\"Fan, two\",Fan,Acme,unknown,SITE_A,,A1\n")
+    (folder / "b.csv").write_text(header + "\nA3,Meter,Meter,Acme,01/02/2020,NA,BLDG_2,A9\n")
+    df = csv_scan(spark, str(folder), ASSET_PAYLOAD)
+    got = rows(df, "ingest_seq", "asset_id", "asset_name", "manufacturer", "building_id")
+    assert got == [(1, "A1", "Pump one", "Acme ", "BLDG_1"), (2, "A2", "Fan, two", "Acme", None),
+                   (3, "A3", "Meter", "Acme", "BLDG_2")]
