@@ -29,7 +29,7 @@ from assetpulse.operators import gold
 from assetpulse.operators.cleaning import (event_compare_key, keep_registered,
                                            telemetry_compare_key)
 from assetpulse.sources.feeds import (EVENTS_RAW_SCHEMA, TELEMETRY_RAW_SCHEMA, events_bronze,
-                                      telemetry_bronze)
+                                      spread, telemetry_bronze)
 from assetpulse.streaming.incremental import (first_within, hour_bucket, overwrite_partitions,
                                               read_or_empty, running_max)
 
@@ -121,7 +121,11 @@ def run_telemetry_silver(spark: SparkSession, source: str, registry_ids: DataFra
     ids = registry_ids.cache()
 
     def handle(raw: DataFrame, batch_id: int) -> None:
-        bronze = telemetry_bronze(raw).withColumn("_ts", R.parse_time("timestamp")).cache()
+        # Parse every reading once and keep the batch for the several passes below.
+        bronze = R.computed_once(spread(telemetry_bronze(raw)), [
+            R.parse_time("timestamp").alias("_ts"),
+            *[R.number_value(m).alias(f"_{m}") for m in R.MEASURES],
+        ]).cache()
         carry = _prior(spark, progress_path, PROGRESS_SCHEMA, batch_id).agg(
             F.max("max_valid_ts").alias("_carry"))
         flagged = running_max(bronze, "ingest_seq", "_ts", "_m").crossJoin(F.broadcast(carry))
@@ -131,7 +135,7 @@ def run_telemetry_silver(spark: SparkSession, source: str, registry_ids: DataFra
         key_type = bronze.select(telemetry_compare_key(bronze).alias("k")).schema["k"].dataType
         fresh = _repeat_free(spark, flagged, telemetry_compare_key(flagged), seen_path, key_type,
                              batch_id)
-        temp, power = R.number_value("temperature"), R.number_value("power_consumption")
+        temp, power = F.col("_temperature"), F.col("_power_consumption")
         registered = keep_registered(fresh, ids).select("ingest_seq", F.lit(True).alias("_reg"))
         checked = fresh.join(registered, "ingest_seq", "left")
         reasons = F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in (
@@ -145,11 +149,11 @@ def run_telemetry_silver(spark: SparkSession, source: str, registry_ids: DataFra
             "batch_id", F.lit(batch_id).cast("long")).cache()
         kept = checked.where(F.size("reasons") == 0).select(
             "ingest_seq", F.col("_ts").alias("timestamp"), "site_id", "building_id", "asset_id",
-            "sensor_id", *[R.number_value(m).alias(m) for m in R.MEASURES], "operating_mode",
+            "sensor_id", *[F.col(f"_{m}").alias(m) for m in R.MEASURES], "operating_mode",
             "is_late", F.to_date("_ts").alias("date"), "batch_id")
         overwrite_partitions(kept, silver_path, "date", "batch_id")
-        overwrite_partitions(checked.where(F.size("reasons") > 0).drop("_reg", "_ts"),
-                             quarantine_path, "batch_id")
+        overwrite_partitions(checked.where(F.size("reasons") > 0).drop(
+            "_reg", "_ts", *[f"_{m}" for m in R.MEASURES]), quarantine_path, "batch_id")
         newest = bronze.agg(F.max("_ts").alias("max_valid_ts")).crossJoin(carry).select(
             F.greatest("max_valid_ts", "_carry").alias("max_valid_ts"),
             F.lit(batch_id).cast("long").alias("batch_id"))
@@ -175,7 +179,7 @@ def run_events_silver(spark: SparkSession, source: str, registry_ids: DataFrame,
     ids = registry_ids.cache()
 
     def handle(raw: DataFrame, batch_id: int) -> None:
-        bronze = events_bronze(raw).cache()
+        bronze = spread(events_bronze(raw)).cache()
         key_type = bronze.select(event_compare_key().alias("k")).schema["k"].dataType
         fresh = _repeat_free(spark, bronze, event_compare_key(), seen_path, key_type, batch_id)
         kept = keep_registered(fresh.withColumn("_ts", R.parse_time("timestamp")), ids).where(
