@@ -99,10 +99,6 @@ class Landing:
     def asset_daily_metrics(self) -> DataFrame:
         return gold.asset_daily_metrics(self.silver_telemetry, self.silver_events)
 
-    def gold_tables(self) -> dict[str, DataFrame]:
-        t, e, a = self.silver_telemetry, self.silver_events, self.silver_assets
-        return gold_from(t, e, a)
-
 
 def gold_from(telemetry: DataFrame, events: DataFrame, assets: DataFrame) -> dict[str, DataFrame]:
     """The seven gold aggregates over cleaned readings, events and registry."""

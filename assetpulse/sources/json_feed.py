@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from assetpulse.sources.feeds import TELEMETRY_PAYLOAD
 
 NUMERIC_FIELDS = ("temperature", "humidity", "pressure", "vibration", "power_consumption")
-TEXT_FIELDS = tuple(f for f in TELEMETRY_PAYLOAD if f not in NUMERIC_FIELDS)
 
 
 def _parsed(raw: DataFrame) -> DataFrame:

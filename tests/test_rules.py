@@ -358,3 +358,16 @@ def test_csv_scan_numbers_rows_in_file_order_and_keeps_text(spark, tmp_path):
     got = rows(df, "ingest_seq", "asset_id", "asset_name", "manufacturer", "building_id")
     assert got == [(1, "A1", "Pump one", "Acme ", "BLDG_1"), (2, "A2", "Fan, two", "Acme", None),
                    (3, "A3", "Meter", "Acme", "BLDG_2")]
+
+
+def test_missing_values_are_flagged_then_filled_on_request(spark):
+    from assetpulse.operators.cleaning import fill_missing
+
+    root = build(spark, [asset(1, "A1")],
+                 [reading(1, "2025-03-03 00:00:00", "A1", humidity=None, mode=None),
+                  reading(2, "2025-03-03 00:15:00", "A1", temperature="bad")])
+    flags = {r["ingest_seq"]: r for r in jobs.missing_reading_flags(spark, root).collect()}
+    assert flags[1]["missing_humidity"] and flags[1]["missing_mode"]
+    assert not flags[1]["missing_temperature"] and flags[2]["missing_temperature"]
+    filled = fill_missing(jobs.silver_telemetry(spark, root), {"humidity": 45.0}).first()
+    assert filled["humidity"] == 45.0 and filled["humidity_filled"]
