@@ -195,3 +195,10 @@ def run_named_queries(spark: SparkSession, warehouse_root: str, as_of: str,
         except Exception:
             statuses.append((name, "error", None))
     return spark.createDataFrame(statuses, "query_name string, status string, row_count bigint")
+
+
+def named_query(spark: SparkSession, warehouse_root: str, name: str,
+                as_of: str) -> DataFrame:
+    """One stored question by name, over the newest published tables."""
+    base = store.run_dir(warehouse_root, store.current_run(spark, warehouse_root))
+    return named_questions(as_of)[name](lambda t: spark.read.parquet(f"{base}/{t}"))

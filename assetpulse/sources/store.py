@@ -76,3 +76,21 @@ def partitioned_write(df: DataFrame, path: str, date_col: str = "timestamp",
         .partitionBy("date", site_col)
         .parquet(path)
     )
+
+
+def create_star_tables(spark: SparkSession, root: str) -> list[str]:
+    """Create the seven star tables, empty and with their declared schemas, where absent.
+
+    Returns the names it created; existing tables are left as they are.
+    """
+    from assetpulse.operators.star import STAR_SCHEMAS
+
+    created = []
+    for name, schema in STAR_SCHEMAS.items():
+        path = f"{root}/{name}"
+        try:
+            spark.read.parquet(path)
+        except AnalysisException:
+            spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+            created.append(name)
+    return created

@@ -371,3 +371,36 @@ def test_missing_values_are_flagged_then_filled_on_request(spark):
     assert not flags[1]["missing_temperature"] and flags[2]["missing_temperature"]
     filled = fill_missing(jobs.silver_telemetry(spark, root), {"humidity": 45.0}).first()
     assert filled["humidity"] == 45.0 and filled["humidity_filled"]
+
+
+def test_star_tables_are_created_once_with_declared_schemas(spark, tmp_path):
+    from assetpulse.operators.star import STAR_SCHEMAS
+
+    root = str(tmp_path / "star")
+    assert sorted(store.create_star_tables(spark, root)) == sorted(STAR_SCHEMAS)
+    assert store.create_star_tables(spark, root) == []
+    stored = spark.read.parquet(f"{root}/fact_energy")
+    assert stored.count() == 0 and stored.columns == STAR_SCHEMAS["fact_energy"].fieldNames()
+
+
+def test_lookups_for_chosen_ids_include_unregistered_ones(spark):
+    from assetpulse.operators import hierarchy
+
+    root = build(spark, [asset(1, "P"), asset(2, "C", parent="P"), asset(3, "G", parent="C")])
+    assets = jobs.dim_asset(spark, root)
+    got = {r["asset_id"]: (r["parent_asset_id"], list(r["children"])) for r in
+           hierarchy.parent_and_children(assets, ["C", "NOPE"]).collect()}
+    assert got == {"C": ("P", ["G"]), "NOPE": (None, [])}
+    down = rows(hierarchy.downstream_impact(assets, ["P", "NOPE"]), "asset_id", "descendant_id")
+    assert down == [("P", "C"), ("P", "G")]
+    assert rows(hierarchy.asset_details(assets, ["G", "NOPE"]), "asset_id") == [("G",)]
+    assert rows(hierarchy.assets_under_site(assets, None), "asset_id") == []
+
+
+def test_one_stored_question_by_name(spark, tmp_path):
+    root = build(spark, [asset(1, "A1"), asset(2, "A2")],
+                 [reading(1, "2025-03-03 00:00:00", "A1")])
+    wh = str(tmp_path / "wh")
+    warehouse.build_warehouse(spark, root, wh, "t")
+    got = warehouse.named_query(spark, wh, "silent_assets", "2025-03-31 00:00:00")
+    assert rows(got, "asset_id") == [("A2",)]
