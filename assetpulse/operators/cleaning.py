@@ -61,7 +61,8 @@ def telemetry_compare_columns() -> list[Column]:
     cols: list[Column] = [F.col(c) for c in ("timestamp", "site_id", "building_id",
                                                "asset_id", "sensor_id")]
     for m in R.MEASURES:
-        cols.append(R.number_value(m).alias(f"{m}__num"))
+        # Adding 0.0 turns -0.0 into 0.0, so equal numbers also print alike.
+        cols.append((R.number_value(m) + F.lit(0.0)).alias(f"{m}__num"))
         cols.append(R.non_number_text(m).alias(f"{m}__txt"))
     cols.append(F.col("operating_mode"))
     return cols
@@ -76,6 +77,16 @@ def event_compare_key() -> Column:
     return F.struct(*[F.col(c) for c in EVENT_PAYLOAD])
 
 
+def compare_text(key: Column) -> Column:
+    """A comparison key as one text: equal keys give equal texts and unequal ones differ.
+
+    Fields are named, so a null (omitted) field cannot be confused with
+    another; grouping and sorting on one string is much cheaper than on a
+    wide struct, which matters for keys kept as streaming state.
+    """
+    return F.to_json(key)
+
+
 def parse_readings(tb: DataFrame) -> DataFrame:
     """Telemetry bronze with parsed time and measure values alongside the text."""
     return R.computed_once(tb, [

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from assetpulse.functions import rules as R
 from assetpulse.operators import gold
-from assetpulse.operators.cleaning import (event_compare_key, keep_registered,
+from assetpulse.operators.cleaning import (compare_text, event_compare_key, keep_registered,
                                            telemetry_compare_key)
 from assetpulse.sources.feeds import (EVENTS_RAW_SCHEMA, TELEMETRY_RAW_SCHEMA, events_bronze,
                                       spread, telemetry_bronze)
@@ -89,24 +89,28 @@ def _prior(spark: SparkSession, path: str, schema: T.StructType, batch_id: int)
     return read_or_empty(spark, path, schema).where(F.col("batch_id") < batch_id)
 
 
-def _repeat_free(spark: SparkSession, batch: DataFrame, key: F.Column, seen_path: str,
-                 key_schema: T.DataType, batch_id: int) -> DataFrame:
-    """Batch rows that repeat no equal row of the last hour; records the batch as seen."""
+def _fresh_seqs(spark: SparkSession, batch: DataFrame, key: F.Column, seen_path: str,
+                batch_id: int) -> DataFrame:
+    """``ingest_seq`` of batch rows repeating no equal row of the last hour.
+
+    Records the batch's keys as seen (idempotently, under its batch id) so
+    later batches can look back at them.
+    """
     keyed = batch.select(key.alias("_k"), F.col("ingested_at").alias("_t"), "ingest_seq")
-    seen_schema = T.StructType([T.StructField("_k", key_schema)] + [
+    seen_schema = T.StructType([T.StructField("_k", T.StringType())] + [
         T.StructField(n, t) for n, t in (("ingest_seq", T.LongType()), ("_t", T.TimestampType()),
                                          ("_hb", T.LongType()), ("batch_id", T.LongType()))])
-    first_bucket = keyed.agg(F.min(hour_bucket(F.col("_t")))).first()[0]
+    record = keyed.withColumn("_hb", hour_bucket(F.col("_t"))).withColumn(
+        "batch_id", F.lit(batch_id).cast("long"))
+    overwrite_partitions(record, seen_path, "batch_id")
+    mine = read_or_empty(spark, seen_path, seen_schema).where(F.col("batch_id") == batch_id)
+    first_bucket = mine.agg(F.min("_hb")).first()[0]
     prior = _prior(spark, seen_path, seen_schema, batch_id)
     if first_bucket is not None:
         # Only the previous hour bucket and later can hold an equal row within an hour.
         prior = prior.where(F.col("_hb") >= F.lit(first_bucket - 1))
-    rows = keyed.unionByName(prior.select("_k", "_t", "ingest_seq"))
-    fresh = first_within(rows)
-    record = keyed.withColumn("_hb", hour_bucket(F.col("_t"))).withColumn(
-        "batch_id", F.lit(batch_id).cast("long"))
-    overwrite_partitions(record, seen_path, "batch_id")
-    return batch.join(fresh, "ingest_seq", "left_semi")
+    rows = mine.select("_k", "_t", "ingest_seq").unionByName(prior.select("_k", "_t", "ingest_seq"))
+    return first_within(rows).join(mine.select("ingest_seq"), "ingest_seq", "left_semi")
 
 
 def run_telemetry_silver(spark: SparkSession, source: str, registry_ids: DataFrame, store: str,
@@ -132,9 +136,9 @@ def run_telemetry_silver(spark: SparkSession, source: str, registry_ids: DataFra
         late = F.coalesce(F.col("_ts") < F.greatest("_m", "_carry")
                           - F.make_dt_interval(F.lit(0), F.lit(late_hours)), F.lit(False))
         flagged = flagged.withColumn("is_late", late).drop("_m", "_carry")
-        key_type = bronze.select(telemetry_compare_key(bronze).alias("k")).schema["k"].dataType
-        fresh = _repeat_free(spark, flagged, telemetry_compare_key(flagged), seen_path, key_type,
-                             batch_id)
+        seqs = _fresh_seqs(spark, bronze, compare_text(telemetry_compare_key(bronze)), seen_path,
+                           batch_id)
+        fresh = flagged.join(seqs, "ingest_seq", "left_semi")
         temp, power = F.col("_temperature"), F.col("_power_consumption")
         registered = keep_registered(fresh, ids).select("ingest_seq", F.lit(True).alias("_reg"))
         checked = fresh.join(registered, "ingest_seq", "left")
@@ -180,8 +184,8 @@ def run_events_silver(spark: SparkSession, source: str, registry_ids: DataFrame,
 
     def handle(raw: DataFrame, batch_id: int) -> None:
         bronze = spread(events_bronze(raw)).cache()
-        key_type = bronze.select(event_compare_key().alias("k")).schema["k"].dataType
-        fresh = _repeat_free(spark, bronze, event_compare_key(), seen_path, key_type, batch_id)
+        seqs = _fresh_seqs(spark, bronze, compare_text(event_compare_key()), seen_path, batch_id)
+        fresh = bronze.join(seqs, "ingest_seq", "left_semi")
         kept = keep_registered(fresh.withColumn("_ts", R.parse_time("timestamp")), ids).where(
             F.col("_ts").isNotNull()).select(
             "ingest_seq", "event_id", F.col("_ts").alias("timestamp"), "asset_id", "event_type",
