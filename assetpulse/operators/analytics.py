@@ -160,3 +160,39 @@ def daily_active_assets_approx(telemetry: DataFrame, rsd: float = 0.02) -> DataF
         F.to_date("timestamp").alias("date"), "site_id"
     ).agg(F.greatest(F.approx_count_distinct("asset_id", rsd), F.lit(1)).cast("bigint")
           .alias("active_assets"))
+
+
+def site_hourly_load_profile(energy: DataFrame, hours: float = R.HOURS_PER_READING) -> DataFrame:
+    """Each site's typical day: mean energy per hour of day over the dates with readings.
+
+    Per (site as read, date, hour) the exact energy is summed first; the mean
+    is over the dates on which that hour had readings, rounded half up to 2
+    places.
+    """
+    per_hour = energy.where(F.col("site_id").isNotNull()).groupBy(
+        "site_id", F.to_date("timestamp").alias("date"),
+        F.hour("timestamp").alias("hour_of_day")
+    ).agg(_exact_energy(hours).alias("energy"))
+    return per_hour.groupBy("site_id", "hour_of_day").agg(
+        F.count(F.lit(1)).alias("days"),
+        R.round_half_up_ratio(F.sum("energy"), F.count(F.lit(1))).alias("avg_energy_kwh"))
+
+
+def asset_type_energy_share(energy: DataFrame, assets: DataFrame,
+                            hours: float = R.HOURS_PER_READING) -> DataFrame:
+    """Energy per site (as read) and registry asset type, with its share of the site total.
+
+    Readings are reduced to one row per (site, asset) before the registry
+    join, so a hot asset never reaches the join as many rows.
+    """
+    per_asset = energy.where(F.col("site_id").isNotNull()).groupBy("site_id", "asset_id").agg(
+        F.sum(R.exact(F.col("power_consumption"))).alias("_p"))
+    reg = assets.select(F.col("asset_id").alias("_aid"), "asset_type")
+    typed = per_asset.join(reg, per_asset["asset_id"] == reg["_aid"], "left")
+    per_type = typed.groupBy("site_id", "asset_type").agg(F.sum("_p").alias("_p"))
+    site_total = per_type.groupBy(F.col("site_id").alias("_s")).agg(F.sum("_p").alias("_t"))
+    joined = per_type.join(site_total, per_type["site_id"] == site_total["_s"])
+    return joined.select(
+        "site_id", "asset_type",
+        R.round_half_up(R.energy_kwh(F.col("_p"), hours)).alias("energy_kwh"),
+        R.round_half_up_ratio(F.col("_p") * F.lit(100), F.col("_t")).alias("share_percent"))

@@ -616,3 +616,20 @@ ORACLE_SQL["run_named_queries"] = " UNION ALL ".join(
     f"::BIGINT AS row_count"
     for q in ("top_energy_assets", "avg_daily_site_energy", "frequent_fault_assets",
               "silent_assets", "hourly_building_utilization", "site_energy_spikes"))
+
+ORACLE_SQL["site_hourly_load_profile"] = _with("""
+    q AS (SELECT site_id, CAST(timestamp AS DATE) AS d, hour(timestamp)::INTEGER AS hour_of_day,
+                 CAST(sum(power_d) * 0.25 AS DECIMAL(38,10)) AS e
+          FROM fe WHERE site_id IS NOT NULL GROUP BY ALL)
+    SELECT site_id, hour_of_day, count(*) AS days,
+           """ + _round_ratio("sum(e)", "count(*)") + """ AS avg_energy_kwh
+    FROM q GROUP BY site_id, hour_of_day""")
+
+ORACLE_SQL["asset_type_energy_share"] = _with("""
+    q AS (SELECT fe.site_id, sa.asset_type, sum(fe.power_d) AS p
+          FROM fe LEFT JOIN sa ON fe.asset_id = sa.asset_id
+          WHERE fe.site_id IS NOT NULL GROUP BY ALL),
+    t AS (SELECT site_id, sum(p) AS total FROM q GROUP BY site_id)
+    SELECT q.site_id, q.asset_type, CAST(round(q.p * 0.25, 2) AS DOUBLE) AS energy_kwh,
+           """ + _round_ratio("q.p * 100", "t.total") + """ AS share_percent
+    FROM q JOIN t ON q.site_id = t.site_id""")

@@ -287,6 +287,15 @@ def site_energy_spikes(spark: SparkSession, root: str) -> DataFrame:
     return analytics.site_energy_spikes(_landing(spark, root).energy_readings)
 
 
+def site_hourly_load_profile(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.site_hourly_load_profile(_landing(spark, root).energy_readings)
+
+
+def asset_type_energy_share(spark: SparkSession, root: str) -> DataFrame:
+    w = _landing(spark, root)
+    return analytics.asset_type_energy_share(w.energy_readings, w.dim_asset)
+
+
 def list_sites(spark: SparkSession, root: str) -> DataFrame:
     return analytics.list_sites(_landing(spark, root).dim_site)
 
