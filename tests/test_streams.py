@@ -86,3 +86,29 @@ def test_bronze_stream_restart_keeps_every_row_once(spark, landing):
     raw = read_feed(spark, landing, "telemetry_raw")
     assert got.count() == raw.count()
     assert got.select("ingest_seq").distinct().count() == raw.count()
+
+
+def test_stream_repeats_count_only_within_an_hour_of_arrival(spark):
+    import datetime as dt
+
+    from .landing import asset, build, reading
+
+    t0 = dt.datetime(2025, 3, 3, 8, 0, 0)
+    same = dict(temperature="20.0", power="5.0")
+    readings = [
+        reading(1, "2025-03-03 08:00:00", "A1", landed=t0, **same),
+        reading(2, "2025-03-03 08:00:00", "A1", landed=t0 + dt.timedelta(minutes=60), **same),
+        reading(3, "2025-03-03 08:00:00", "A1", landed=t0 + dt.timedelta(minutes=121), **same),
+        reading(4, "2025-03-03 09:00:00", "A1", landed=t0 + dt.timedelta(minutes=1), **same),
+        reading(5, "2025-03-03 09:00:00", "A1", landed=t0 + dt.timedelta(minutes=51), **same),
+        reading(6, "2025-03-03 09:00:00", "A1", landed=t0 + dt.timedelta(minutes=101), **same),
+        reading(7, "2025-03-03 09:00:00", "A1", landed=t0 + dt.timedelta(minutes=151), **same),
+    ]
+    root = build(spark, [asset(1, "A1")], readings)
+    store = tempfile.mkdtemp(prefix="stream-rule-", dir="/tmp")
+    ids = registered_ids(assets_bronze(read_feed(spark, root, "asset_registry")))
+    streams.run_telemetry_silver(spark, streams.feed_source(root, "telemetry_raw"), ids, store)
+    kept = sorted(r["ingest_seq"] for r in streams.silver_telemetry_table(spark, store).collect())
+    # 2 arrives exactly an hour after 1; 3 comes 61 minutes after 2; 5, 6, 7 each follow the
+    # previous copy within the hour, so they repeat however far they are from 4.
+    assert kept == [1, 3, 4]
