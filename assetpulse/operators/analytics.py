@@ -69,7 +69,9 @@ def last_reports(telemetry: DataFrame) -> DataFrame:
 def silent_assets(telemetry: DataFrame, assets: DataFrame, hours: int = 24) -> DataFrame:
     """Registered assets that never reported or fell ``hours`` behind the newest reading."""
     last = last_reports(telemetry)
-    newest = telemetry.agg(F.max("timestamp").alias("_m"))
+    # The newest reading overall is the newest of the per-asset latest readings, taken
+    # from the small per-asset table instead of a second pass over the readings.
+    newest = last.agg(F.max("last_reported_time").alias("_m"))
     reg = assets.select("asset_id", "asset_name", "asset_type", "site_id")
     joined = reg.join(last, "asset_id", "left").crossJoin(F.broadcast(newest))
     cutoff = F.col("_m") - F.make_dt_interval(F.lit(0), F.lit(hours))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assetpulse.functions.rules import TIME_FORMAT
+from assetpulse.session import shared_root
 
 S, D, L, I, TS = T.StringType(), T.DoubleType(), T.LongType(), T.IntegerType(), T.TimestampType()
 
@@ -112,7 +113,7 @@ def dim_time(silver_telemetry: DataFrame, silver_events: DataFrame) -> DataFrame
 
 
 def number_rows(df: DataFrame, order_col: str, out: str, rows_per_bucket: int = 1 << 16,
-                max_buckets: int = 1 << 20) -> DataFrame:
+                max_buckets: int = 1 << 20, stored: bool = False) -> DataFrame:
     """Number rows 1..N by a unique ``order_col``, the same on every run.
 
     A global ``row_number`` would move every row into one task. Instead the
@@ -122,7 +123,14 @@ def number_rows(df: DataFrame, order_col: str, out: str, rows_per_bucket: int =
     ``rows_per_bucket`` and wide enough that there are at most ``max_buckets``
     buckets, so the offsets table broadcast back has a proven bound; because
     ``order_col`` is unique, a bucket of width ``w`` holds at most ``w`` rows.
+
+    The input is read three times (bounds, bucket counts, rows), so unless it
+    is ``stored`` already it is checkpointed once to the shared checkpoint
+    folder instead of being recomputed from its sources for each read.
     """
+    if not stored:
+        shared_root(df.sparkSession)
+        df = df.checkpoint()
     span = F.col("_hi") - F.col("_lo") + F.lit(1)
     bounds = df.agg(F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi")).select(
         "_lo", F.greatest(F.lit(rows_per_bucket).cast("long"),
@@ -146,15 +154,15 @@ def number_rows(df: DataFrame, order_col: str, out: str, rows_per_bucket: int =
     )
 
 
-def fact_telemetry(silver_telemetry: DataFrame) -> DataFrame:
+def fact_telemetry(silver_telemetry: DataFrame, stored: bool = False) -> DataFrame:
     """Every cleaned reading without its power, numbered by landing order."""
-    numbered = number_rows(silver_telemetry, "ingest_seq", "telemetry_id")
+    numbered = number_rows(silver_telemetry, "ingest_seq", "telemetry_id", stored=stored)
     return numbered.select(*STAR_SCHEMAS["fact_telemetry"].fieldNames())
 
 
-def fact_energy(silver_telemetry: DataFrame) -> DataFrame:
+def fact_energy(silver_telemetry: DataFrame, stored: bool = False) -> DataFrame:
     """Time, location, asset and power of every cleaned reading, numbered alike."""
-    numbered = number_rows(silver_telemetry, "ingest_seq", "energy_id")
+    numbered = number_rows(silver_telemetry, "ingest_seq", "energy_id", stored=stored)
     return numbered.select(*STAR_SCHEMAS["fact_energy"].fieldNames())
 
 

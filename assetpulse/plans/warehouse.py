@@ -128,7 +128,8 @@ def build_warehouse(spark: SparkSession, landing_root: str, warehouse_root: str,
     tables = {
         "dim_site": star.dim_site(a), "dim_building": star.dim_building(a),
         "dim_asset": star.dim_asset(a), "dim_time": star.dim_time(t, e),
-        "fact_telemetry": star.fact_telemetry(t), "fact_energy": star.fact_energy(t),
+        "fact_telemetry": star.fact_telemetry(t, stored=True),
+        "fact_energy": star.fact_energy(t, stored=True),
         "fact_event": star.fact_event(e),
     }
 
