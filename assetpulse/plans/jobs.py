@@ -119,7 +119,7 @@ def dq_headline(spark: SparkSession, root: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
-    return star.constraint_violations(_landing(spark, root).star_tables)
+    return star.constraint_violations(_landing(spark, root).star_tables_once())
 
 
 def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -211,9 +211,10 @@ def partitioned_fact_write(spark: SparkSession, root: str) -> DataFrame:
     """Store both facts by day and site; report the rows of each written partition."""
     w = _landing(spark, root)
     out = new_work_dir(spark, "facts")
+    tables = w.star_tables_once()
     parts = []
     for name in ("fact_telemetry", "fact_energy"):
-        store.partitioned_write(getattr(w, name), f"{out}/{name}")
+        store.partitioned_write(tables[name], f"{out}/{name}")
         parts.append(spark.read.parquet(f"{out}/{name}").groupBy("date", "site_id").count()
                      .selectExpr(f"'{name}' AS table_name", "date", "site_id",
                                  "count AS rows"))

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from assetpulse.operators import cleaning, gold, star
+from assetpulse.session import shared_root
 from assetpulse.sources import feeds as fd
 
 
@@ -51,6 +52,30 @@ class Landing:
     def silver_events(self) -> DataFrame:
         return cleaning.silver_events(self.events_bronze, self.registered_ids)
 
+    def checkpointed_silver(self) -> dict[str, DataFrame]:
+        """The three silver tables, each computed once into the shared checkpoint folder.
+
+        For jobs that read silver many times (every star table at once), so
+        the raw feeds are parsed and deduplicated once instead of per table.
+        """
+        if not hasattr(self, "_checkpointed"):
+            shared_root(self.spark)
+            self._checkpointed = {
+                n: getattr(self, n).checkpoint()
+                for n in ("silver_assets", "silver_telemetry", "silver_events")}
+        return self._checkpointed
+
+    def star_tables_once(self) -> dict[str, DataFrame]:
+        """The seven star tables built from checkpointed silver."""
+        c = self.checkpointed_silver()
+        a, t, e = c["silver_assets"], c["silver_telemetry"], c["silver_events"]
+        return {
+            "dim_site": star.dim_site(a), "dim_building": star.dim_building(a),
+            "dim_asset": star.dim_asset(a), "dim_time": star.dim_time(t, e),
+            "fact_telemetry": star.fact_telemetry(t, stored=True),
+            "fact_energy": star.fact_energy(t, stored=True), "fact_event": star.fact_event(e),
+        }
+
     # star
     @cached_property
     def dim_site(self) -> DataFrame:
