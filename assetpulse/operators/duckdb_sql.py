@@ -633,3 +633,13 @@ ORACLE_SQL["asset_type_energy_share"] = _with("""
     SELECT q.site_id, q.asset_type, CAST(round(q.p * 0.25, 2) AS DOUBLE) AS energy_kwh,
            """ + _round_ratio("q.p * 100", "t.total") + """ AS share_percent
     FROM q JOIN t ON q.site_id = t.site_id""")
+
+ORACLE_SQL["hierarchy_cycles"] = _with("""
+    SELECT DISTINCT start_id AS asset_id, CAST(len(path) AS BIGINT) AS cycle_size FROM (
+      WITH RECURSIVE w(start_id, cur, path) AS (
+        SELECT parent_asset_id, asset_id, [parent_asset_id] FROM edges
+        UNION ALL
+        SELECT w.start_id, e.asset_id, list_append(w.path, w.cur)
+        FROM w JOIN edges e ON e.parent_asset_id = w.cur
+        WHERE NOT list_contains(w.path, w.cur))
+      SELECT * FROM w WHERE cur = start_id)""")
