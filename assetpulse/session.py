@@ -14,16 +14,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings a session running these jobs should have; ``configure`` applies
-# them to a session (or builder) that does not set them already.
-RECOMMENDED_CONF = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
-}
-
 
 def configure(spark: SparkSession) -> SparkSession:
     """Pin the time zone to UTC: every time in the feeds is zone-less wall clock."""
