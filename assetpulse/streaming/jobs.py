@@ -99,16 +99,21 @@ def _fresh_seqs(spark: SparkSession, batch: DataFrame, key: F.Column, seen_path:
     keyed = batch.select(key.alias("_k"), F.col("ingested_at").alias("_t"), "ingest_seq")
     seen_schema = T.StructType([T.StructField("_k", T.StringType())] + [
         T.StructField(n, t) for n, t in (("ingest_seq", T.LongType()), ("_t", T.TimestampType()),
-                                         ("_hb", T.LongType()), ("batch_id", T.LongType()))])
+                                         ("_hb", T.LongType()), ("_day", T.LongType()),
+                                         ("batch_id", T.LongType()))])
     record = keyed.withColumn("_hb", hour_bucket(F.col("_t"))).withColumn(
+        "_day", F.floor(F.col("_hb") / 24).cast("long")).withColumn(
         "batch_id", F.lit(batch_id).cast("long"))
-    overwrite_partitions(record, seen_path, "batch_id")
+    # Partitioned by day, so the look back below reads only the last day or two of state
+    # however long the stream has run.
+    overwrite_partitions(record, seen_path, "_day", "batch_id")
     mine = read_or_empty(spark, seen_path, seen_schema).where(F.col("batch_id") == batch_id)
     first_bucket = mine.agg(F.min("_hb")).first()[0]
     prior = _prior(spark, seen_path, seen_schema, batch_id)
     if first_bucket is not None:
         # Only the previous hour bucket and later can hold an equal row within an hour.
-        prior = prior.where(F.col("_hb") >= F.lit(first_bucket - 1))
+        lowest = first_bucket - 1
+        prior = prior.where((F.col("_day") >= F.lit(lowest // 24)) & (F.col("_hb") >= lowest))
     rows = mine.select("_k", "_t", "ingest_seq").unionByName(prior.select("_k", "_t", "ingest_seq"))
     return first_within(rows).join(mine.select("ingest_seq"), "ingest_seq", "left_semi")
 
