@@ -225,8 +225,17 @@ def _late_flag(flags: DataFrame, hours: int) -> DataFrame:
 
 
 def telemetry_figures(flags: DataFrame, telemetry_b: DataFrame,
-                      hours: int = R.LATE_AFTER_HOURS) -> DataFrame:
-    """Telemetry audit figures from the flags, plus the duplicate count from the feed."""
+                      hours: int = R.LATE_AFTER_HOURS,
+                      groups: DataFrame | None = None) -> DataFrame:
+    """Telemetry audit figures from the flags, plus the duplicate count.
+
+    The duplicate count comes from stored ``groups`` of equal readings when
+    given (rows beyond the first of each group), else from the feed.
+    """
+    if groups is not None:
+        dups = groups.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("duplicates"))
+    else:
+        dups = _duplicate_count(telemetry_b, telemetry_compare_key(telemetry_b))
     row = _late_flag(flags, hours).agg(
         F.count(F.lit(1)).alias("total_records"),
         *[F.count_if(F.col(f"null__{c}")).alias(f"missing:{c}") for c in TELEMETRY_PAYLOAD],
@@ -237,7 +246,7 @@ def telemetry_figures(flags: DataFrame, telemetry_b: DataFrame,
         F.count_if(R.out_of_range(F.col("power_value"), R.POWER_RANGE)).alias(
             "power_outliers_count"),
         F.count_if(F.col("late")).alias("late_arriving_count"),
-    ).crossJoin(_duplicate_count(telemetry_b, telemetry_compare_key(telemetry_b)))
+    ).crossJoin(dups)
     metrics = (["total_records", "duplicates"] + [f"missing:{c}" for c in TELEMETRY_PAYLOAD]
                + ["invalid_asset_ids_count", "invalid_timestamps_count", "temp_outliers_count",
                   "power_outliers_count", "late_arriving_count"])
@@ -273,12 +282,13 @@ def flagged_unknown_ids(flags: DataFrame) -> DataFrame:
 
 def quality_audit(assets_b: DataFrame, telemetry_b: DataFrame, events_b: DataFrame,
                   ids: DataFrame, hours: int = R.LATE_AFTER_HOURS,
-                  flags: DataFrame | None = None) -> DataFrame:
+                  flags: DataFrame | None = None, groups: DataFrame | None = None) -> DataFrame:
     """All audit figures as (feed, metric, value), zero counts included.
 
     Per feed, one aggregate computes the volume, null, id, time and range
     checks together; duplicates come from one grouped count. Pass stored
-    ``flags`` (see :func:`telemetry_flags`) to avoid parsing the readings again.
+    ``flags`` (see :func:`telemetry_flags`) and ``groups`` (see
+    ``cleaning.reading_groups``) to avoid parsing the readings again.
     """
     def miss(cols: tuple[str, ...]) -> list[Column]:
         return [F.count_if(F.col(c).isNull()).alias(f"missing:{c}") for c in cols]
@@ -288,7 +298,7 @@ def quality_audit(assets_b: DataFrame, telemetry_b: DataFrame, events_b: DataFra
     a_metrics = ["total_records", "duplicates"] + [f"missing:{c}" for c in ASSET_PAYLOAD]
 
     flags = telemetry_flags(telemetry_b, ids) if flags is None else flags
-    t = telemetry_figures(flags, telemetry_b, hours)
+    t = telemetry_figures(flags, telemetry_b, hours, groups)
 
     e = _known_flag(events_b, ids).agg(
         F.count(F.lit(1)).alias("total_records"), *miss(EVENT_PAYLOAD),

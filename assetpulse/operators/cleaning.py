@@ -132,6 +132,38 @@ def silver_telemetry(telemetry_bronze: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
+def reading_groups(telemetry_bronze: DataFrame) -> DataFrame:
+    """One row per group of equal landed readings: its comparison columns,
+    ``first_seq`` (lowest ``ingest_seq``) and ``copies``.
+
+    A single map-side combined aggregate over the feed that serves both the
+    audit's duplicate count and silver (:func:`silver_from_groups`), so a
+    warehouse build parses and shuffles the readings once for the two.
+    """
+    return telemetry_bronze.groupBy(*telemetry_compare_columns()).agg(
+        F.min("ingest_seq").alias("first_seq"), F.count(F.lit(1)).alias("copies"))
+
+
+def silver_from_groups(groups: DataFrame, ids: DataFrame) -> DataFrame:
+    """``silver_telemetry`` from stored :func:`reading_groups`.
+
+    Every keep rule depends only on the payload, which a group's columns are,
+    so filtering the groups and keeping each one's first row gives exactly
+    the rows ``silver_telemetry`` keeps.
+    """
+    parsed = R.computed_once(groups, [R.parse_time("timestamp").alias("_ts")])
+    passing = (
+        F.col("_ts").isNotNull()
+        & F.coalesce(R.in_range(F.col("temperature__num"), R.TEMPERATURE_RANGE), F.lit(False))
+        & F.coalesce(R.in_range(F.col("power_consumption__num"), R.POWER_RANGE), F.lit(False))
+    )
+    kept = keep_registered(parsed.where(passing), ids)
+    return kept.select(
+        F.col("first_seq").alias("ingest_seq"), F.col("_ts").alias("timestamp"), "site_id",
+        "building_id", "asset_id", "sensor_id",
+        *[F.col(f"{m}__num").alias(m) for m in R.MEASURES], "operating_mode")
+
+
 def silver_events(events_bronze: DataFrame, ids: DataFrame) -> DataFrame:
     """Cleaned events: exact repeats, unregistered assets and bad times dropped."""
     parsed = events_bronze.withColumn("_ts", R.parse_time("timestamp"))

@@ -21,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetpulse.operators import analytics, audit, star
+from assetpulse.operators import analytics, audit, cleaning, star
 from assetpulse.plans.landing import Landing, gold_from
 from assetpulse.sources import store
 
@@ -85,7 +85,8 @@ def quality_report(figures: DataFrame, flags: DataFrame, run_at: str) -> DataFra
     )
 
 
-def write_quality_report(landing: Landing, path: str, run_at: str) -> DataFrame:
+def write_quality_report(landing: Landing, path: str, run_at: str,
+                         groups: DataFrame | None = None) -> DataFrame:
     """Audit the feeds, store the figures and the JSON report; return the stored figures.
 
     The per-reading flags are stored first (``path/telemetry_flags``), so the
@@ -96,7 +97,8 @@ def write_quality_report(landing: Landing, path: str, run_at: str) -> DataFrame:
                       f"{path}/telemetry_flags")
     flags = spark.read.parquet(f"{path}/telemetry_flags")
     figures = audit.quality_audit(landing.assets_bronze, landing.telemetry_bronze,
-                                  landing.events_bronze, landing.registered_ids, flags=flags)
+                                  landing.events_bronze, landing.registered_ids, flags=flags,
+                                  groups=groups)
     store.write_table(figures, f"{path}/figures")
     stored = spark.read.parquet(f"{path}/figures")
     quality_report(stored, flags, run_at).coalesce(1).write.mode("overwrite").json(
@@ -118,9 +120,15 @@ def build_warehouse(spark: SparkSession, landing_root: str, warehouse_root: str,
     run_id = store.new_run_id()
     out = store.run_dir(warehouse_root, run_id)
 
-    write_quality_report(landing, f"{out}/quality_report", run_at)
+    # One aggregate of equal readings serves the audit's duplicate count and silver.
+    store.write_table(cleaning.reading_groups(landing.telemetry_bronze),
+                      f"{out}/silver/reading_groups")
+    groups = spark.read.parquet(f"{out}/silver/reading_groups")
+    write_quality_report(landing, f"{out}/quality_report", run_at, groups)
 
-    for name in ("silver_assets", "silver_telemetry", "silver_events"):
+    store.write_table(cleaning.silver_from_groups(groups, landing.registered_ids),
+                      f"{out}/silver/silver_telemetry")
+    for name in ("silver_assets", "silver_events"):
         store.write_table(getattr(landing, name), f"{out}/silver/{name}")
     silver = {n: spark.read.parquet(f"{out}/silver/{n}") for n in
               ("silver_assets", "silver_telemetry", "silver_events")}

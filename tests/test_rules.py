@@ -404,3 +404,18 @@ def test_one_stored_question_by_name(spark, tmp_path):
     warehouse.build_warehouse(spark, root, wh, "t")
     got = warehouse.named_query(spark, wh, "silent_assets", "2025-03-31 00:00:00")
     assert rows(got, "asset_id") == [("A2",)]
+
+
+@pytest.mark.parametrize("landing", ["sf0.001", "odd"])
+def test_silver_from_stored_groups_equals_direct_silver(spark, data_dir, landing):
+    from assetpulse.operators import cleaning
+
+    w = Landing(spark, f"{data_dir}/{landing}")
+    groups = cleaning.reading_groups(w.telemetry_bronze)
+    a = cleaning.silver_from_groups(groups, w.registered_ids).toPandas()
+    b = w.silver_telemetry.toPandas()
+    key = "ingest_seq"
+    a, b = a.sort_values(key).reset_index(drop=True), b.sort_values(key).reset_index(drop=True)
+    assert a.equals(b)
+    dups = groups.selectExpr("sum(copies - 1)").first()[0]
+    assert dups == jobs.duplicate_telemetry_rows(spark, f"{data_dir}/{landing}").count()
