@@ -40,8 +40,8 @@ LATE_AFTER_HOURS = 24
 
 # Exact arithmetic on measures: readings are carried as decimals with this
 # many fraction digits when sums must be exact and rounding must be half up.
-EXACT_SCALE = 6
-EXACT_TYPE = f"decimal(24,{EXACT_SCALE})"
+EXACT_SCALE = 18
+EXACT_TYPE = f"decimal(28,{EXACT_SCALE})"
 
 MEASURES = ("temperature", "humidity", "pressure", "vibration", "power_consumption")
 
@@ -147,14 +147,14 @@ def floor_divide(a: Column, b: Column) -> Column:
 def round_half_up_ratio(num: Column, den: Column, places: int = 2) -> Column:
     """``round(num / den, places)``, ties away from zero, computed exactly.
 
-    ``num`` and ``den`` are integers or decimals with at most 10 fraction
+    ``num`` and ``den`` are integers or decimals with at most 18 fraction
     digits. The quotient is formed in integer units, so a true tie is
     recognised as one; double and fixed-scale decimal division both blur ties
     in the last digits. Null when ``den`` is 0 or null.
     """
-    units = 10 ** 10
-    n = (num.cast("decimal(38,10)") * F.lit(units)).cast("decimal(38,0)")
-    d = (den.cast("decimal(38,10)") * F.lit(units)).cast("decimal(38,0)")
+    units = 10 ** EXACT_SCALE
+    n = (num.cast(f"decimal(38,{EXACT_SCALE})") * F.lit(units)).cast("decimal(38,0)")
+    d = (den.cast(f"decimal(38,{EXACT_SCALE})") * F.lit(units)).cast("decimal(38,0)")
     negative = (n < 0) != (d < 0)
     an = F.abs(n)
     ad = F.abs(d)

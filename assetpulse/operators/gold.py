@@ -25,11 +25,6 @@ def _energy_sum(hours: float) -> Column:
     return R.energy_kwh(F.sum(R.exact(F.col("power_consumption"))), hours).cast("double")
 
 
-def _exact_mean(col: str) -> Column:
-    """Mean of the non-null values from an exact sum, so it is order independent."""
-    return (F.sum(R.exact(F.col(col))).cast("double") / F.count(col)).alias(col)
-
-
 def _located(df: DataFrame, keys: tuple[str, ...] = LOCATION) -> DataFrame:
     cond = F.lit(True)
     for k in keys:
@@ -61,7 +56,7 @@ def daily_asset_utilization(telemetry: DataFrame) -> DataFrame:
 def daily_environment(telemetry: DataFrame) -> DataFrame:
     """Per day and reporting location: mean of each environmental measure."""
     return _located(telemetry).groupBy(F.to_date("timestamp").alias("date"), *LOCATION).agg(
-        *[_exact_mean(m).alias(f"avg_{m}") for m in
+        *[F.avg(m).alias(f"avg_{m}") for m in
           ("temperature", "humidity", "pressure", "vibration")])
 
 

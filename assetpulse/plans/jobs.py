@@ -19,6 +19,7 @@ from assetpulse.session import configure, new_work_dir
 from assetpulse.sources import json_feed, store
 from assetpulse.sources.feeds import read_feed
 from assetpulse.streaming import jobs as streams
+from assetpulse.streaming.incremental import read_or_empty
 
 AS_OF = "2025-03-31 00:00:00"
 SITE = "SITE_NW1"
@@ -215,7 +216,9 @@ def partitioned_fact_write(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for name in ("fact_telemetry", "fact_energy"):
         store.partitioned_write(tables[name], f"{out}/{name}")
-        parts.append(spark.read.parquet(f"{out}/{name}").groupBy("date", "site_id").count()
+        # Declared types: read by inference, a site named 007 would become 7.
+        schema = tables[name].withColumn("date", F.to_date("timestamp")).schema
+        parts.append(read_or_empty(spark, f"{out}/{name}", schema).groupBy("date", "site_id").count()
                      .selectExpr(f"'{name}' AS table_name", "date", "site_id",
                                  "count AS rows"))
     return parts[0].unionByName(parts[1])

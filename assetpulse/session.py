@@ -8,7 +8,6 @@ local session without the setting gets a fresh local folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -16,8 +15,15 @@ from pyspark.sql import SparkSession
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Pin the time zone to UTC: every time in the feeds is zone-less wall clock."""
+    """Session settings that the jobs' results and plans rely on.
+
+    Times in the feeds are zone-less wall clock, so the zone is UTC. A JSON
+    object may name a field twice; the last value counts. A join may split a hot
+    id even if what follows then has to shuffle again.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     return spark
 
 
@@ -39,8 +45,4 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared root for one run of one job."""
-    base = shared_root(spark)
-    path = f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

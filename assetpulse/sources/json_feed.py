@@ -21,8 +21,12 @@ NUMERIC_FIELDS = ("temperature", "humidity", "pressure", "vibration", "power_con
 def _parsed(raw: DataFrame) -> DataFrame:
     """Adds ``_v`` (the record as VARIANT, null when unreadable) and ``_obj``."""
     p = raw.withColumn("_v", F.try_parse_json("record"))
+    # The parser stops at the end of the first value. Text behind it shows
+    # when the record has to fill a list and a field on its own.
+    whole = [F.try_parse_json(F.concat(F.lit(a), "record", F.lit(b))).isNotNull()
+             for a, b in (("[", "]"), ('{"r":', "}"))]
     return p.withColumn("_obj", F.coalesce(
-        F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)))
+        F.schema_of_variant("_v").startswith("OBJECT") & whole[0] & whole[1], F.lit(False)))
 
 
 def _kind(name: str) -> Column:

@@ -29,7 +29,7 @@ from assetpulse.operators import gold
 from assetpulse.operators.cleaning import (compare_text, event_compare_key, keep_registered,
                                            telemetry_compare_key)
 from assetpulse.sources.feeds import (EVENTS_RAW_SCHEMA, TELEMETRY_RAW_SCHEMA, events_bronze,
-                                      spread, telemetry_bronze)
+                                      telemetry_bronze)
 from assetpulse.streaming.incremental import (first_within, hour_bucket, overwrite_partitions,
                                               read_or_empty, running_max)
 
@@ -131,7 +131,7 @@ def run_telemetry_silver(spark: SparkSession, source: str, registry_ids: DataFra
 
     def handle(raw: DataFrame, batch_id: int) -> None:
         # Parse every reading once and keep the batch for the several passes below.
-        bronze = R.computed_once(spread(telemetry_bronze(raw)), [
+        bronze = R.computed_once(telemetry_bronze(raw), [
             R.parse_time("timestamp").alias("_ts"),
             *[R.number_value(m).alias(f"_{m}") for m in R.MEASURES],
         ]).cache()
@@ -188,7 +188,7 @@ def run_events_silver(spark: SparkSession, source: str, registry_ids: DataFrame,
     ids = registry_ids.cache()
 
     def handle(raw: DataFrame, batch_id: int) -> None:
-        bronze = spread(events_bronze(raw)).cache()
+        bronze = events_bronze(raw).cache()
         seqs = _fresh_seqs(spark, bronze, compare_text(event_compare_key()), seen_path, batch_id)
         fresh = bronze.join(seqs, "ingest_seq", "left_semi")
         kept = keep_registered(fresh.withColumn("_ts", R.parse_time("timestamp")), ids).where(
@@ -235,15 +235,20 @@ def refresh_asset_daily_metrics(spark: SparkSession, store: str, dates: list,
 
 
 def silver_telemetry_table(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.schema(SILVER_TELEMETRY_SCHEMA).parquet(f"{store}/silver_telemetry").select(
+    return read_or_empty(spark, f"{store}/silver_telemetry", SILVER_TELEMETRY_SCHEMA).select(
         "ingest_seq", "timestamp", "site_id", "building_id", "asset_id", "sensor_id",
         *R.MEASURES, "operating_mode", "is_late")
 
 
 def silver_events_table(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.schema(SILVER_EVENTS_SCHEMA).parquet(f"{store}/silver_events").select(
+    return read_or_empty(spark, f"{store}/silver_events", SILVER_EVENTS_SCHEMA).select(
         "ingest_seq", "event_id", "timestamp", "asset_id", "event_type", "severity", "message")
 
 
 def gold_table(spark: SparkSession, store: str, name: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(f"{store}/gold/{name}").select(*columns)
+    """A stored aggregate; without any valid reading or event yet it is empty."""
+    telemetry = spark.createDataFrame([], SILVER_TELEMETRY_SCHEMA)
+    events = spark.createDataFrame([], SILVER_EVENTS_SCHEMA)
+    shape = {"hourly_energy": gold.hourly_energy(telemetry),
+             "asset_daily_metrics": gold.asset_daily_metrics(telemetry, events)}[name].schema
+    return read_or_empty(spark, f"{store}/gold/{name}", shape).select(*columns)
