@@ -24,9 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: The sign for a space, which only starts tokens or fills them.
 SPACE = "▁"
-#: Words kept ready in a task; when full, the store starts afresh.
-KNOWN_WORDS = 250_000
+#: Words and pairs of tokens kept ready in a task; a full store starts afresh.
+KNOWN_WORDS = 600_000
+KNOWN_PAIRS = 1_500_000
 LONG_WORD = 64
+NEVER = float("inf")
 
 
 class PieceCoder:
@@ -42,16 +44,35 @@ class PieceCoder:
         special = {i for i in range(size) if library.is_control(i) or library.is_unknown(i)} | self.bytes.keys()
         self.silent = special - self.bytes.keys()
         self.ids = {p: i for i, p in enumerate(self.pieces) if i not in special}
+        self.id_text = {p: str(i) for p, i in self.ids.items()}
+        self.piece_text = {p: p.replace(SPACE, " ") for p in self.ids}
         self.cost = {p: -library.get_score(i) for p, i in self.ids.items()}
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
-            self.automaton.add_word(piece, piece)
+            self.automaton.add_word(piece, (piece, -len(piece)))
         self.automaton.make_automaton()
-        self.fits: dict[tuple[str, str], bool] = {}
+        self.fits: dict[str, dict[str, bool]] = {}
+        self.tested = 0
         self.known: dict[str, tuple[str, str]] = {}
 
     def merged(self, text: str) -> list[str]:
         """Merge the best neighbours, the leftmost of equals, until none can."""
+        cost, parts = self.cost.get, list(text)
+        if len(parts) > LONG_WORD:
+            return self.merged_long(text)
+        costs = [cost(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while costs and (least := min(costs)) < NEVER:
+            i = costs.index(least)
+            parts[i] += parts.pop(i + 1)
+            del costs[i]
+            if i:
+                costs[i - 1] = cost(parts[i - 1] + parts[i], NEVER)
+            if i < len(costs):
+                costs[i] = cost(parts[i] + parts[i + 1], NEVER)
+        return parts
+
+    def merged_long(self, text: str) -> list[str]:
+        """The same with a heap, for texts whose length would tell."""
         parts: list[str | None] = list(text)
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         cost, end = self.cost, len(parts)
@@ -72,33 +93,51 @@ class PieceCoder:
 
     def follows(self, last: str, piece: str) -> bool:
         """Whether ``piece`` may come right after ``last``; "" stands for a word's start."""
-        pair = last, piece
-        if (fit := self.fits.get(pair)) is None:
-            if len(self.fits) > 4 * KNOWN_WORDS:
-                self.fits.clear()
-            fit = self.fits[pair] = self.merged(last + piece) == ([last, piece] if last else [piece])
+        if self.tested >= KNOWN_PAIRS:
+            self.fits.clear()
+            self.tested = 0
+        self.tested += 1
+        fit = self.merged(last + piece) == ([last, piece] if last else [piece])
+        self.fits.setdefault(last, {})[piece] = fit
         return fit
 
-    def word_ids(self, word: str) -> list[int]:
-        """Token ids of a word that begins with a space sign and has no other."""
+    def word_pieces(self, word: str) -> list[str]:
+        """Tokens of a word that begins with a space sign and has no other.
+
+        A character that no token has stands for itself.
+        """
         last = [""] * (len(word) + 1)
-        known = self.fits.get
-        for end, piece in self.automaton.iter(word):  # at each end the longest first
+        fits = self.fits
+        for end, (piece, before) in self.automaton.iter(word):  # at each end the longest first
             end += 1
             if not last[end]:
-                previous = last[end - len(piece)]
-                fit = known((previous, piece))
-                if self.follows(previous, piece) if fit is None else fit:
+                previous = last[end + before]
+                try:
+                    fit = fits[previous][piece]
+                except KeyError:
+                    fit = self.follows(previous, piece)
+                if fit:
                     last[end] = piece
-        ids, at = [], len(word)
+        pieces, at = [], len(word)
         while at:
-            if piece := last[at]:
-                ids.append(self.ids[piece])
-                at -= len(piece)
+            piece = last[at] or word[at - 1]
+            pieces.append(piece)
+            at -= len(piece)
+        pieces.reverse()
+        return pieces
+
+    def piece_ids(self, pieces: list[str]) -> list[int]:
+        """Ids of tokens; other characters are spelled in bytes."""
+        ids = []
+        for piece in pieces:
+            if (i := self.ids.get(piece)) is not None:
+                ids.append(i)
             else:
-                at -= 1
-                ids += [self.byte_ids.get(b, self.unknown) for b in reversed(word[at].encode())]
-        return ids[::-1]
+                ids += [self.byte_ids.get(b, self.unknown) for b in piece.encode()]
+        return ids
+
+    def word_ids(self, word: str) -> list[int]:
+        return self.piece_ids(self.word_pieces(word))
 
     def run_ids(self, spaces: int, word: str) -> list[int]:
         """Ids of a run of spaces and the word behind it, if any.
@@ -139,8 +178,13 @@ class PieceCoder:
         return self.surface(ids).removeprefix(" ")
 
     def coded_word(self, word: str) -> tuple[str, str]:
-        ids = self.word_ids(SPACE + word)
-        coded = ",".join(map(str, ids)), self.surface(ids)
+        """A word's ids joined by commas, and the text that they decode to."""
+        pieces = self.word_pieces(SPACE + word)
+        try:
+            coded = ",".join([self.id_text[p] for p in pieces]), "".join([self.piece_text[p] for p in pieces])
+        except KeyError:  # a character spelled in bytes
+            ids = self.piece_ids(pieces)
+            coded = ",".join(map(str, ids)), self.surface(ids)
         if len(word) <= LONG_WORD:
             if len(self.known) >= KNOWN_WORDS:
                 self.known.clear()
