@@ -15,7 +15,7 @@ from math import ceil
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assetpulse.llm.common import stored
@@ -27,18 +27,28 @@ PILOTS = 1_024
 PIECE, QUERIES = 512, 4_096
 
 
-def whole_components(vector: Column, scale: int) -> Column:
-    """Each component times ``scale``, rounded down; null if one is null or not finite."""
-    sound = F.forall(vector, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
-    return F.when(sound, F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("double")))
+def whole_components(vectors: DataFrame, scale: int) -> DataFrame:
+    """Components times ``scale``, rounded down, as bytes, with their number and sum of squares.
+
+    Rows whose vector or id is null, or that have a null or non-finite
+    component, are left out.
+    """
+    def rounded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for own, vector in zip(batch["vec_id"], batch["embedding"]):
+                whole = None if vector is None else np.floor(np.asarray(vector, float) * scale)
+                if whole is not None and np.isfinite(whole).all():
+                    rows.append((own, whole.tobytes(), len(whole), float(whole @ whole)))
+            yield pd.DataFrame(rows, columns=["vec_id", "vector", "width", "square"])
+
+    return vectors.select("vec_id", "embedding").where("vec_id is not null").mapInPandas(
+        rounded, "vec_id long, vector binary, width int, square double")
 
 
 def matrix(vectors: pd.Series, width: int) -> np.ndarray:
     """Rows of equal width; components that a vector lacks are zero."""
-    out = np.zeros((len(vectors), width))
-    for row, vector in zip(out, vectors):
-        row[:len(vector)] = vector
-    return out
+    return np.frombuffer(b"".join(v.ljust(8 * width, b"\0") for v in vectors)).reshape(len(vectors), width)
 
 
 def best(scores: np.ndarray, ids: np.ndarray, own: int, k: int) -> list[tuple[int, int]]:
@@ -61,11 +71,10 @@ def top_k(vectors: DataFrame, every: int, k: int = 5, scale: int = 256) -> DataF
     component take no part; shorter vectors count as filled up with zeros.
     Returns query_id, rank from 1, vec_id and score.
     """
-    rows = stored(vectors.select("vec_id", whole_components(F.col("embedding"), scale).alias("vector"))
-                  .where("vec_id is not null and vector is not null"))
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    width, longest, asked = rows.agg(F.max(F.size("vector")), F.max(square),
+    rows = stored(whole_components(vectors, scale))
+    width, longest, asked = rows.agg(F.max("width"), F.max("square"),
                                      F.count(F.when(F.col("vec_id") % every == 0, 1))).first()
+    rows = rows.select("vec_id", "vector")
     width, longest, batches_of_queries = width or 1, longest or 0.0, max(1, ceil(asked / QUERIES))
     pilots = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PILOTS).toPandas()
     pilot_ids, pilot_rows = pilots["vec_id"].to_numpy(), matrix(pilots["vector"], width)
@@ -83,7 +92,7 @@ def top_k(vectors: DataFrame, every: int, k: int = 5, scale: int = 256) -> DataF
                 near = far.min(1)
                 yield batch.assign(pivot=far.argmin(1), ring=(near / ring_width).astype(int), far=near)
 
-    index = stored(rows.mapInPandas(keyed, "vec_id long, vector array<double>, pivot int, ring int, far double"))
+    index = stored(rows.mapInPandas(keyed, "vec_id long, vector binary, pivot int, ring int, far double"))
     annuli = index.groupBy("pivot", "ring").agg(  # at most PIVOTS * (ANNULI + 1) rows
         F.min("far").alias("low"), F.max("far").alias("high"), F.count("*").alias("n")).toPandas()
     annuli["pieces"] = np.ceil(annuli["n"] / PIECE).astype(int)
@@ -121,7 +130,7 @@ def top_k(vectors: DataFrame, every: int, k: int = 5, scale: int = 256) -> DataF
              .withColumn("piece", F.pmod(F.xxhash64("vec_id"), F.col("pieces")).cast("int"))
              .withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches_of_queries - 1)))))
     queries = rows.where(F.col("vec_id") % every == 0).mapInPandas(
-        reached, "pivot int, ring int, piece int, batch int, query_id long, query array<double>")
+        reached, "pivot int, ring int, piece int, batch int, query_id long, query binary")
     found = dealt.select(*key, "vec_id", "vector").groupBy(*key).cogroup(queries.groupBy(*key)).applyInPandas(
         matched, "query_id long, vec_id long, score long")
     ranked = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
