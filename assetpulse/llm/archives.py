@@ -10,6 +10,7 @@ from what the record says and where it stood, so a rerun gives the same ones.
 from __future__ import annotations
 
 import gzip
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 #: Payloads below this many bytes are always written in full.
 REVISIT_FROM = 1_000
 RECORD = ("archive string, at long, url string, ip string, date string, media_type string, "
-          "http binary, payload binary, capture long")
+          "http binary, payload binary, capture long, digest string, bytes long")
 
 
 def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
@@ -51,8 +52,12 @@ def split_http(content: bytes) -> tuple[bytes, bytes]:
     return header + mark, payload
 
 
-def read_arc(archives: DataFrame, capture_header: str) -> DataFrame:
-    """All records of ``archives`` (name, content), with the number in ``capture_header``."""
+def read_arc(archives: DataFrame, capture_header: str, *only: str) -> DataFrame:
+    """All records of ``archives`` (name, content), with the number in ``capture_header``.
+
+    With ``only``, no other columns leave the Python workers.
+    """
+    names = [c.split()[0] for c in RECORD.split(", ") if not only or c.split()[0] in only]
     number = re.compile(rb"(?im)^" + re.escape(capture_header.encode()) + rb":\s*(-?\d+)\s*$")
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -63,10 +68,13 @@ def read_arc(archives: DataFrame, capture_header: str) -> DataFrame:
                     http, payload = split_http(body)
                     found = number.search(http.replace(b"\r", b""))
                     rows.append((name, at, f["URL"], f["IP-address"], f["Archive-date"], f["Content-type"],
-                                 http, payload, int(found[1]) if found else None))
-                yield pd.DataFrame(rows, columns=[c.split()[0] for c in RECORD.split(", ")]).astype({"capture": "Int64"})
+                                 http, payload, int(found[1]) if found else None,
+                                 hashlib.sha1(payload).hexdigest(), len(payload)))
+                yield pd.DataFrame(rows, columns=[c.split()[0] for c in RECORD.split(", ")]
+                                   ).astype({"capture": "Int64"})[names]
 
-    return archives.select("name", "content").mapInPandas(records, RECORD)
+    return archives.select("name", "content").mapInPandas(
+        records, ", ".join(c for c in RECORD.split(", ") if c.split()[0] in names))
 
 
 def to_warc(archives: DataFrame, folder: str, capture_header: str = "X-Capture") -> None:
@@ -77,10 +85,8 @@ def to_warc(archives: DataFrame, folder: str, capture_header: str = "X-Capture")
     written in full, and the others as revisits that name it. The files are
     written by Spark's own writer, so a lost task leaves no half-written file.
     """
-    records = read_arc(archives, capture_header).withColumn("digest", F.sha1("payload")).withColumn(
-        "bytes", F.octet_length("payload"))
-    repeated = (read_arc(archives, capture_header)
-                .select(F.sha1("payload").alias("digest"), F.octet_length("payload").alias("bytes"), "capture")
+    records = read_arc(archives, capture_header)
+    repeated = (read_arc(archives, capture_header, "digest", "bytes", "capture")
                 .where(F.col("bytes") >= REVISIT_FROM).groupBy("digest", "bytes")
                 .agg(F.max("capture").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"))
     joined = records.join(repeated, ["digest", "bytes"], "left")
@@ -106,6 +112,7 @@ def to_warc(archives: DataFrame, folder: str, capture_header: str = "X-Capture")
     # Two line ends close a record; the writer adds the second.
     record = F.concat(head.cast("binary"), block, F.lit("\r\n").cast("binary")).cast("string")
     (joined.select(record.alias("value")).write.option("lineSep", "\r\n").option("compression", "gzip")
+     .option("zlib.compress.level", "BEST_SPEED")
      .option("maxRecordsPerFile", 2_000).text(folder))
 
 
