@@ -31,7 +31,7 @@ def keep_registered(df: DataFrame, ids: DataFrame, col: str = "asset_id") -> Dat
 
     A semi join: the registry side is broadcast when adaptive execution
     measures it under the broadcast threshold, otherwise both sides shuffle by
-    id and a hot id is split by the skew-join rule.
+    id and the rows of a hot id meet in one task.
     """
     r = ids.select(F.col("asset_id").alias("_rid"))
     return df.join(r, df[col] == r["_rid"], "left_semi")
