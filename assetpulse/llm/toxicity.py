@@ -62,8 +62,9 @@ def fit(texts: list[str], toxic: np.ndarray, dims: int = 4, steps: int = 250, ra
     parts: dict[str, np.ndarray] = {}
     bags = [Counter(WORD.findall(t.lower())) for t in texts]
     for words in bags:
-        for word in words.keys() - parts.keys():
-            parts[word] = np.array(subwords(word), np.int32)
+        for word in words:
+            if word not in parts:
+                parts[word] = np.array(subwords(word), np.int32)
     seen = [np.unique(np.concatenate([parts[w] for w in words])) if words else np.zeros(0, int) for words in bags]
     buckets = telling_buckets(seen, toxic, most, least_z)
     column = np.full(BUCKETS, -1)
@@ -130,27 +131,29 @@ def sample(docs: DataFrame, labels: DataFrame, most: tuple[int, int] = (3_000, 1
     return docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").repartition(1)
 
 
-def scorer(model: np.ndarray) -> Callable[[pd.Series], np.ndarray]:
-    """A function from whole texts to scores from 0 to 1."""
-    numbers, bias = model[:-1], float(model[-1])
-    known: dict[str, float] = {}
+class WordNumbers(dict):
+    """Each word's number, worked out when the word is first met."""
 
-    def number(word: str) -> float:
-        if len(known) >= KNOWN_WORDS:
-            known.clear()
+    def __init__(self, numbers: np.ndarray):
+        self.telling = {int(b): float(numbers[b]) for b in np.flatnonzero(numbers)}
+
+    def __missing__(self, word: str) -> float:
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
         parts = subwords(word)
-        known[word] = value = float(numbers[parts].sum()) / len(parts)
+        self[word] = value = sum(self.telling[p] for p in parts if p in self.telling) / len(parts)
         return value
 
+
+def scorer(model: np.ndarray) -> Callable[[pd.Series], np.ndarray]:
+    """A function from whole texts to scores from 0 to 1."""
+    known, bias = WordNumbers(model[:-1]), float(model[-1])
+
     def scores(texts: pd.Series) -> np.ndarray:
         means = []
         for text in texts:
             words = WORD.findall((text or "").lower())
-            total = 0.0
-            for word in words:
-                value = known.get(word)
-                total += number(word) if value is None else value
-            means.append(total / max(1, len(words)))
+            means.append(sum(map(known.__getitem__, words)) / max(1, len(words)))
         return 1 / (1 + np.exp(-np.clip(np.array(means, float) + bias, -30, 30)))
 
     return scores
