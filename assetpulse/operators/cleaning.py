@@ -12,7 +12,7 @@ on the payload, so they are applied before the shuffle, where they shrink it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assetpulse.functions import rules as R
@@ -175,6 +175,51 @@ def silver_events(events_bronze: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
+def before_range_rule(telemetry_bronze: DataFrame, ids: DataFrame) -> DataFrame:
+    """Readings that survive every rule but the range rule: comparison columns, ``_ts``, ``ingest_seq``."""
+    parsed = parse_readings(telemetry_bronze).where(F.col("_ts").isNotNull())
+    return keep_registered(parsed, ids).groupBy(*telemetry_compare_columns(), "_ts").agg(
+        F.min("ingest_seq").alias("ingest_seq"))
+
+
+def fill_missing_readings(telemetry_bronze: DataFrame, ids: DataFrame) -> DataFrame:
+    """Cleaned readings whose gaps were filled before the range rule could drop them.
+
+    A missing measure takes the value of the same sensor's nearest earlier
+    reading that landed a number for it (in range, for temperature and power).
+    ``filled`` names the measures so filled. A sensor's readings are searched
+    day by day, with each day's last values carried to the later ones, so a
+    sensor with very many readings is shared out among tasks.
+    """
+    ranges = {"temperature": R.TEMPERATURE_RANGE, "power_consumption": R.POWER_RANGE}
+    rows = before_range_rule(telemetry_bronze, ids).withColumn("_day", F.to_date("_ts"))
+    keys = ["asset_id", "sensor_id", "_day"]
+
+    def usable(m: str) -> Column:
+        value = F.col(f"{m}__num")
+        return F.when(R.in_range(value, ranges[m]), value) if m in ranges else value
+
+    at = F.struct("_ts", "ingest_seq")
+    ends = rows.groupBy(*keys).agg(*[
+        F.max_by(usable(m), F.when(usable(m).isNotNull(), at)).alias(f"_{m}_end") for m in R.MEASURES])
+    days = Window.partitionBy("asset_id", "sensor_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(F.col("asset_id").alias("_a"), F.col("sensor_id").alias("_s"), F.col("_day").alias("_d"), *[
+        F.last(f"_{m}_end", ignorenulls=True).over(days).alias(f"_{m}_carried") for m in R.MEASURES])
+    earlier = Window.partitionBy(*keys).orderBy("_ts", "ingest_seq").rowsBetween(Window.unboundedPreceding, -1)
+    found = rows.select("*", *[
+        F.last(usable(m), ignorenulls=True).over(earlier).alias(f"_{m}_today") for m in R.MEASURES])
+    joined = found.join(carried, (F.col("asset_id") == F.col("_a")) & F.col("sensor_id").eqNullSafe(F.col("_s"))
+                        & (F.col("_day") == F.col("_d")))
+    values = {m: F.coalesce(f"{m}__num", f"_{m}_today", f"_{m}_carried") for m in R.MEASURES}
+    filled = F.array_compact(F.array(*[
+        F.when(F.col(f"{m}__num").isNull() & values[m].isNotNull(), F.lit(m)) for m in R.MEASURES]))
+    return joined.select(
+        "ingest_seq", F.col("_ts").alias("timestamp"), "site_id", "building_id", "asset_id", "sensor_id",
+        *[values[m].alias(m) for m in R.MEASURES], "operating_mode", filled.alias("filled"),
+    ).where(R.in_range(F.col("temperature"), R.TEMPERATURE_RANGE)
+            & R.in_range(F.col("power_consumption"), R.POWER_RANGE))
+
+
 def missing_reading_flags(telemetry_bronze: DataFrame, ids: DataFrame) -> DataFrame:
     """Per reading that survives every rule but the range rule: which values are missing.
 
@@ -182,11 +227,7 @@ def missing_reading_flags(telemetry_bronze: DataFrame, ids: DataFrame) -> DataFr
     is the opt-in step that lets a pipeline fill or flag gaps before the range
     filter drops the row.
     """
-    parsed = parse_readings(telemetry_bronze).where(F.col("_ts").isNotNull())
-    kept = keep_registered(parsed, ids)
-    firsts = kept.groupBy(*telemetry_compare_columns()).agg(
-        F.min("ingest_seq").alias("ingest_seq"))
-    return firsts.select(
+    return before_range_rule(telemetry_bronze, ids).select(
         "ingest_seq",
         *[F.col(f"{m}__num").isNull().alias(f"missing_{short}") for m, short in (
             ("temperature", "temperature"), ("humidity", "humidity"),

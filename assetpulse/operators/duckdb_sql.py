@@ -428,6 +428,64 @@ ORACLE_SQL: dict[str, str] = {
                                       WHERE w.asset_id = q.asset_id), 0) AS DOUBLE)
                  AS subtree_energy_kwh
         FROM q"""),
+    "telemetry_outages": _with("""
+        q AS (SELECT asset_id, timestamp AS s,
+                     lead(timestamp) OVER (PARTITION BY asset_id ORDER BY timestamp) AS e
+              FROM (SELECT DISTINCT asset_id, timestamp FROM st))
+        SELECT asset_id, asset_name, asset_type, site_id, s AS outage_start, e AS outage_end,
+               (epoch_us(coalesce(e, m)) - epoch_us(s)) / 3.6e9 AS outage_hours
+        FROM q JOIN sa USING (asset_id), (SELECT max(timestamp) AS m FROM st)
+        WHERE coalesce(e, m) > s + INTERVAL 24 HOUR"""),
+    "pre_fault_conditions": _with("""
+        q AS (SELECT asset_id, avg(temperature) AS usual_temperature, avg(vibration) AS usual_vibration,
+                     avg(power_consumption) AS usual_power
+              FROM st GROUP BY asset_id)
+        SELECT f.ingest_seq, f.event_id, f.asset_id, f.timestamp, count(r.ingest_seq) AS readings,
+               max(r.timestamp) AS last_reading_at, avg(r.temperature) AS avg_temperature,
+               avg(r.vibration) AS avg_vibration, avg(r.power_consumption) AS avg_power,
+               usual_temperature, usual_vibration, usual_power
+        FROM se f LEFT JOIN q ON q.asset_id = f.asset_id
+        LEFT JOIN st r ON r.asset_id = f.asset_id AND r.timestamp < f.timestamp
+                      AND r.timestamp >= f.timestamp - INTERVAL 24 HOUR
+        WHERE f.event_type = 'Fault' GROUP BY ALL"""),
+    "fault_root_causes": _with("""
+        q AS (SELECT * FROM se WHERE event_type = 'Fault'),
+        up AS (
+          SELECT * FROM (
+            WITH RECURSIVE w(node, cur, path) AS (
+              SELECT asset_id, parent_asset_id, [asset_id, parent_asset_id] FROM edges
+              WHERE asset_id <> parent_asset_id
+              UNION ALL
+              SELECT w.node, e.parent_asset_id, list_append(w.path, e.parent_asset_id)
+              FROM w JOIN edges e ON e.asset_id = w.cur
+              WHERE NOT list_contains(w.path, e.parent_asset_id))
+            SELECT node, cur AS ancestor, len(path) - 1 AS levels FROM w)),
+        c AS (
+          SELECT DISTINCT ON (f.ingest_seq) f.ingest_seq, up.ancestor, up.levels, g.timestamp AS at
+          FROM q f JOIN up ON up.node = f.asset_id
+          JOIN q g ON g.asset_id = up.ancestor AND g.timestamp <= f.timestamp
+                  AND g.timestamp >= f.timestamp - INTERVAL 24 HOUR
+          ORDER BY f.ingest_seq, up.levels DESC, g.timestamp DESC)
+        SELECT q.ingest_seq, event_id, asset_id, timestamp, c.ancestor AS root_asset_id,
+               c.levels AS root_levels, c.at AS root_fault_at
+        FROM q LEFT JOIN c ON c.ingest_seq = q.ingest_seq"""),
+    "fill_missing_readings": _with(f"""
+        q AS (
+          SELECT *, {", ".join(
+              f'''last_value(CASE WHEN {usable} THEN {m}_n END IGNORE NULLS) OVER (
+                    PARTITION BY asset_id, sensor_id ORDER BY ts, ingest_seq
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS {m}_p'''
+              for m, usable in (("temperature", "temperature_n BETWEEN -50 AND 100"), ("humidity", "true"),
+                                ("pressure", "true"), ("vibration", "true"),
+                                ("power_consumption", "power_consumption_n BETWEEN 0 AND 2000")))}
+          FROM tk WHERE ingest_seq = first_seq AND ts IS NOT NULL
+            AND asset_id IN (SELECT asset_id FROM reg))
+        SELECT ingest_seq, ts AS timestamp, site_id, building_id, asset_id, sensor_id,
+               {", ".join(f"coalesce({m}_n, {m}_p) AS {m}" for m in _M)}, operating_mode,
+               list_filter([{", ".join(f"CASE WHEN {m}_n IS NULL AND {m}_p IS NOT NULL THEN '{m}' END"
+                                       for m in _M)}], lambda x: x IS NOT NULL) AS filled
+        FROM q WHERE coalesce(temperature_n, temperature_p) BETWEEN -50 AND 100
+          AND coalesce(power_consumption_n, power_consumption_p) BETWEEN 0 AND 2000"""),
     "daily_active_assets_approx": _with("""
         SELECT CAST(timestamp AS DATE) AS date, site_id,
                count(DISTINCT asset_id)::BIGINT AS active_assets

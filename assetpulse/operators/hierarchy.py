@@ -10,17 +10,23 @@ distances 1..2^k and ``jump`` holds each node's ancestor at distance exactly
 jump. A chain of depth ``d`` therefore needs about log2(d) rounds instead of
 ``d`` frontier steps. Because each node has one parent, the walk up from a
 node is deterministic, so a round that adds no pair proves the closure is
-complete even on a cycle. Each round is checkpointed to the shared checkpoint
+complete even on a cycle. Each round is stored below the shared checkpoint
 folder so lineage stays short and a lost executor recomputes one round only.
+
+Totals over everything below an asset need no pairs: partial sums double in
+depth the same way, with one row per asset.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import itertools
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetpulse.functions import rules as R
-from assetpulse.session import shared_root
+from assetpulse.session import new_work_dir
 
 MAX_ROUNDS = 64
 
@@ -72,31 +78,100 @@ def parent_and_children(assets: DataFrame, ids: list[str] | None = None) -> Data
         F.coalesce(F.col("children"), F.array().cast("array<string>")).alias("children"))
 
 
+def _keeper(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """A function that stores a frame in a fresh shared folder and reads it back.
+
+    A stored table has a known size. Checkpoints carry the estimate of their
+    plan along, which a repeated self-join squares in every round.
+    """
+    folder, numbers = new_work_dir(spark, "hierarchy"), itertools.count()
+
+    def keep(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(numbers)}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    return keep
+
+
+def _first_jump(assets: DataFrame) -> DataFrame:
+    return graph_edges(assets).select(F.col("asset_id").alias("node"), F.col("parent_asset_id").alias("up"))
+
+
+def _twice(jump: DataFrame) -> DataFrame:
+    """Every node's ancestor at twice the distance, where it has one."""
+    return jump.alias("j").join(jump.alias("k"), F.col("j.up") == F.col("k.node")).select("j.node", "k.up")
+
+
 def ancestor_pairs(assets: DataFrame) -> DataFrame:
-    """(node, ancestor) for every ancestor reachable upward, self included on a cycle."""
-    spark = assets.sparkSession
-    shared_root(spark)
-    edges = graph_edges(assets)
-    jump = edges.select(F.col("asset_id").alias("node"), F.col("parent_asset_id").alias("up"))
-    anc = jump.select("node", F.col("up").alias("ancestor")).checkpoint()
-    jump = jump.checkpoint()
+    """(node, ancestor, levels) for every ancestor reachable upward, self included on a cycle.
+
+    ``levels`` is the fewest edges between the two.
+    """
+    keep = _keeper(assets.sparkSession)
+    jump = keep(_first_jump(assets))
+    anc = jump.select("node", F.col("up").alias("ancestor"), F.lit(1).alias("levels"))
     size = anc.count()
-    for _ in range(MAX_ROUNDS):
-        j = jump.alias("j")
-        a = anc.alias("a")
-        reached = j.join(a, F.col("j.up") == F.col("a.node")).select(
-            F.col("j.node").alias("node"), F.col("a.ancestor").alias("ancestor"))
-        grown = anc.unionByName(reached).distinct().checkpoint()
+    for n in range(MAX_ROUNDS):
+        reached = jump.alias("j").join(anc.alias("a"), F.col("j.up") == F.col("a.node")).select(
+            "j.node", "a.ancestor", (F.col("a.levels") + F.lit(2 ** n)).cast("int").alias("levels"))
+        grown = keep(anc.unionByName(reached).groupBy("node", "ancestor").agg(
+            F.min("levels").alias("levels")))
         new_size = grown.count()
         if new_size == size:
             return grown
-        j2 = jump.alias("j2")
-        jump = j.join(j2, F.col("j.up") == F.col("j2.node")).select(
-            F.col("j.node").alias("node"), F.col("j2.up").alias("up")).checkpoint()
-        anc, size = grown, new_size
+        jump, anc, size = keep(_twice(jump)), grown, new_size
     raise RuntimeError(f"hierarchy closure did not settle within {MAX_ROUNDS} doubling rounds")
 
 
+def subtree_totals(assets: DataFrame, own: DataFrame) -> DataFrame:
+    """(asset_id, total, cycle_size): ``own.own`` summed over each asset and all below it.
+
+    ``own`` has one row per asset. Each round adds to every asset the partial
+    sums of the assets 2^k levels below, so there is one row per asset and
+    round, however deep the hierarchy. Once the assets that a jump reaches no
+    longer get fewer, exactly those on cycles are left. Everything below one
+    member of a cycle is below all of them, so they share one total.
+    ``cycle_size`` is null for assets that are on no cycle.
+    """
+    keep = _keeper(assets.sparkSession)
+    first = jump = keep(_first_jump(assets))
+    own = keep(own.select("asset_id", "own"))
+    totals = own.withColumnRenamed("own", "total")
+    reached = jump.select("up").distinct().count()
+    for _ in range(MAX_ROUNDS):
+        lifted = jump.join(totals, jump["node"] == totals["asset_id"]).select(
+            F.col("up").alias("asset_id"), "total")
+        totals = keep(totals.unionByName(lifted).groupBy("asset_id").agg(F.sum("total").alias("total")))
+        jump = keep(_twice(jump))
+        before, reached = reached, jump.select("up").distinct().count()
+        if reached == before:
+            break
+    else:
+        raise RuntimeError(f"subtree totals did not settle within {MAX_ROUNDS} doubling rounds")
+    if not reached:
+        return totals.withColumn("cycle_size", F.lit(None).cast("bigint"))
+
+    # Name each cycle after its lowest id, again by jumps of doubling length.
+    members = jump.select(F.col("up").alias("node")).distinct()
+    ring = keep(first.join(members, "node", "left_semi").select("node", "up", F.col("up").alias("cycle")))
+    for _ in range(MAX_ROUNDS):
+        longer = keep(ring.alias("r").join(ring.alias("s"), F.col("r.up") == F.col("s.node")).select(
+            "r.node", "s.up", F.least("r.cycle", "s.cycle").alias("cycle"),
+            (F.col("s.cycle") < F.col("r.cycle")).alias("changed")))
+        ring = longer.drop("changed")
+        if longer.where("changed").isEmpty():
+            break
+    names = ring.select(F.col("node").alias("up"), "cycle")
+    shared = (jump.join(names, "up").join(own, F.col("node") == own["asset_id"])
+              .groupBy("cycle").agg(F.sum("own").alias("total")))
+    sizes = ring.groupBy("cycle").agg(F.count(F.lit(1)).alias("cycle_size"))
+    on_cycle = ring.select(F.col("node").alias("asset_id"), "cycle").join(shared, "cycle").join(
+        sizes, "cycle").select("asset_id", "total", "cycle_size")
+    return (totals.join(on_cycle, "asset_id", "left_anti").withColumn("cycle_size", F.lit(None).cast("bigint"))
+            .unionByName(on_cycle))
+
+
 def downstream_pairs(assets: DataFrame) -> DataFrame:
     """(asset_id, descendant_id), the asset itself excluded even on a cycle."""
     pairs = ancestor_pairs(assets)
@@ -117,17 +192,13 @@ def downstream_impact(assets: DataFrame, ids: list[str] | None = None,
         "asset_id", "descendant_id", "descendant_name", "descendant_type")
 
 
-def hierarchy_cycles(assets: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
-    """Assets that are their own ancestor, with the number of assets on their cycle.
+def _subtree_sizes(assets: DataFrame) -> DataFrame:
+    return subtree_totals(assets, assets.select("asset_id", F.lit(1).cast("bigint").alias("own")))
 
-    Walking up from a node on a cycle never leaves the cycle, so its ancestors
-    are exactly the cycle's members.
-    """
-    anc = ancestor_pairs(assets) if pairs is None else pairs
-    on_cycle = anc.where(F.col("node") == F.col("ancestor")).select("node")
-    sizes = anc.groupBy("node").agg(F.count(F.lit(1)).alias("cycle_size"))
-    return sizes.join(on_cycle, "node", "left_semi").select(
-        F.col("node").alias("asset_id"), F.col("cycle_size").cast("bigint"))
+
+def hierarchy_cycles(assets: DataFrame) -> DataFrame:
+    """Assets that are their own ancestor, with the number of assets on their cycle."""
+    return _subtree_sizes(assets).where(F.col("cycle_size").isNotNull()).select("asset_id", "cycle_size")
 
 
 def orphan_assets(assets: DataFrame) -> DataFrame:
@@ -179,32 +250,21 @@ def inactive_assets(assets: DataFrame, silent: DataFrame) -> DataFrame:
     return flags.where(F.col("no_connections") | F.col("no_recent_telemetry"))
 
 
-def fault_downstream_impact(events: DataFrame, assets: DataFrame,
-                            pairs: DataFrame | None = None) -> DataFrame:
+def fault_downstream_impact(events: DataFrame, assets: DataFrame) -> DataFrame:
     """Per asset that raised Fault events: the faults and how many assets lie downstream."""
     faults = events.where(F.col("event_type") == "Fault").groupBy("asset_id").agg(
         F.count(F.lit(1)).alias("fault_count"))
-    pairs = downstream_pairs(assets) if pairs is None else pairs
-    reach = pairs.groupBy(F.col("asset_id").alias("_a")).agg(
-        F.count(F.lit(1)).alias("_n"))
-    return faults.join(reach, faults["asset_id"] == reach["_a"], "left").select(
-        "asset_id", F.col("fault_count").cast("bigint"),
-        F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("impacted_assets"))
+    return faults.join(_subtree_sizes(assets), "asset_id", "left").select(
+        "asset_id", "fault_count",
+        F.coalesce(F.col("total") - 1, F.lit(0)).cast("bigint").alias("impacted_assets"))
 
 
-def subtree_energy(energy: DataFrame, assets: DataFrame, hours: float = 0.25,
-                   pairs: DataFrame | None = None) -> DataFrame:
+def subtree_energy(energy: DataFrame, assets: DataFrame, hours: float = 0.25) -> DataFrame:
     """Each asset's own energy and that of itself plus every descendant (each once)."""
-    own = energy.groupBy("asset_id").agg(F.sum(R.exact(F.col("power_consumption"))).alias("_p"))
-    per_asset = assets.select("asset_id").join(own, "asset_id", "left").select(
-        "asset_id", F.coalesce(R.energy_kwh(F.col("_p"), hours),
-                               F.lit(0).cast("decimal(38,8)")).alias("_own"))
-    pairs = downstream_pairs(assets) if pairs is None else pairs
-    d = per_asset.select(F.col("asset_id").alias("_d"), F.col("_own").alias("_down"))
-    below = pairs.join(d, pairs["descendant_id"] == d["_d"], "inner").groupBy(
-        F.col("asset_id").alias("_a")).agg(F.sum("_down").alias("_below"))
-    out = per_asset.join(below, per_asset["asset_id"] == below["_a"], "left")
-    return out.select(
-        "asset_id", F.col("_own").cast("double").alias("own_energy_kwh"),
-        (F.col("_own") + F.coalesce(F.col("_below"), F.lit(0))).cast("double").alias(
-            "subtree_energy_kwh"))
+    power = energy.groupBy("asset_id").agg(F.sum(R.exact(F.col("power_consumption"))).alias("_p"))
+    # Stored once: the totals and the result both need it.
+    own = _keeper(assets.sparkSession)(assets.select("asset_id").join(power, "asset_id", "left").select(
+        "asset_id", F.coalesce("_p", F.lit(0).cast(R.EXACT_TYPE)).alias("own")))
+    kwh = lambda c: R.energy_kwh(F.col(c), hours).cast("double")
+    return own.join(subtree_totals(assets, own), "asset_id").select(
+        "asset_id", kwh("own").alias("own_energy_kwh"), kwh("total").alias("subtree_energy_kwh"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetpulse.operators import analytics, audit, cleaning, gold, hierarchy, quarantine, star
+from assetpulse.operators import analytics, audit, cleaning, gold, hierarchy, quarantine, reliability, star
 from assetpulse.plans import warehouse
 from assetpulse.plans.landing import Landing, gold_from
 from assetpulse.session import configure, new_work_dir
@@ -164,6 +164,11 @@ def missing_reading_flags(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.missing_reading_flags(w.telemetry_bronze, w.registered_ids)
 
 
+def fill_missing_readings(spark: SparkSession, root: str) -> DataFrame:
+    w = _landing(spark, root)
+    return cleaning.fill_missing_readings(w.telemetry_bronze, w.registered_ids)
+
+
 # Silver
 
 def silver_assets(spark: SparkSession, root: str) -> DataFrame:
@@ -390,6 +395,23 @@ def hierarchy_cycles(spark: SparkSession, root: str) -> DataFrame:
     return hierarchy.hierarchy_cycles(_landing(spark, root).dim_asset)
 
 
+# Reliability
+
+def telemetry_outages(spark: SparkSession, root: str) -> DataFrame:
+    w = _landing(spark, root)
+    return reliability.telemetry_outages(w.silver_telemetry, w.silver_assets)
+
+
+def pre_fault_conditions(spark: SparkSession, root: str) -> DataFrame:
+    w = _landing(spark, root)
+    return reliability.pre_fault_conditions(w.silver_events, w.silver_telemetry)
+
+
+def fault_root_causes(spark: SparkSession, root: str) -> DataFrame:
+    w = _landing(spark, root)
+    return reliability.fault_root_causes(w.silver_events, w.silver_assets)
+
+
 # Warehouse
 
 def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
@@ -399,14 +421,10 @@ def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_named_queries(spark: SparkSession, root: str) -> DataFrame:
-    """Build the warehouse, then answer the six stored questions over it.
-
-    The landed feeds carry known key and reference defects, so the tables are
-    published with their violations recorded instead of failing the run.
-    """
+    """Build the warehouse, then answer the six stored questions over it."""
     configure(spark)
     wh = new_work_dir(spark, "warehouse")
-    warehouse.build_warehouse(spark, root, wh, AS_OF, strict=False)
+    warehouse.build_warehouse(spark, root, wh, AS_OF)
     return warehouse.run_named_queries(spark, wh, AS_OF)
 
 

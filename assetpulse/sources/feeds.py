@@ -105,18 +105,20 @@ def events_bronze(raw: DataFrame) -> DataFrame:
 def csv_scan(spark: SparkSession, path: str, payload: tuple[str, ...]) -> DataFrame:
     """Read headered CSV files whose columns are ``payload``, all as text.
 
-    Blank fields arrive as null and every other field byte for byte. Rows are
-    numbered 1..N in file order as ``ingest_seq`` (files by path, then by
-    position), without moving the data to one task: each input split counts
-    its rows, a prefix sum over the small per-split table gives its offset, and
-    a row's number is its split's offset plus its position within the split.
+    Blank fields arrive as null and every other field byte for byte. A quoted
+    value can hold line breaks, so each file is read by one task; write large
+    feeds as several files. Rows are numbered 1..N in file order as
+    ``ingest_seq`` (files by path, then by position), without moving the data to
+    one task: each file counts its rows, a prefix sum over the small per-file
+    table gives its offset, and a row's number is its file's offset plus its
+    position within the file.
     """
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in payload])
     df = (
         spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
-        .option("multiLine", False)
+        .option("multiLine", True)
         .csv(path)
         .select(
             "*",
@@ -129,6 +131,20 @@ def csv_scan(spark: SparkSession, path: str, payload: tuple[str, ...]) -> DataFr
         "_file", "_block", "_mono")
 
 
+def land_csv(spark: SparkSession, csv_root: str, landing_root: str) -> None:
+    """Land the CSV feeds ``csv_root/<feed name>`` as a landing folder of Parquet tables.
+
+    The order of records in the files becomes the landing order, and the time
+    of this call their arrival time.
+    """
+    for name, payload in (("asset_registry", ASSET_PAYLOAD), ("telemetry_raw", TELEMETRY_PAYLOAD),
+                          ("asset_events_raw", EVENT_PAYLOAD)):
+        rows = csv_scan(spark, f"{csv_root}/{name}", payload)
+        if "ingested_at" in FEED_SCHEMAS[name].names:
+            rows = rows.withColumn("ingested_at", F.current_timestamp())
+        rows.select(*FEED_SCHEMAS[name].names).write.parquet(f"{landing_root}/{name}.parquet")
+
+
 def number_in_order(df: DataFrame, split_cols: list[str], pos_col: str, out: str) -> DataFrame:
     """Number rows 1..N by (split columns, position within the split).
 

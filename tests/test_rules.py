@@ -227,7 +227,7 @@ def test_constraint_failure_publishes_nothing(spark, tmp_path):
     assert sum(checks.values()) == 2
     wh = str(tmp_path / "wh")
     with pytest.raises(warehouse.ConstraintViolation, match="fk:parent_asset_id"):
-        warehouse.build_warehouse(spark, root, wh, "2025-03-31 00:00:00")
+        warehouse.build_warehouse(spark, root, wh, "2025-03-31 00:00:00", strict=True)
     with pytest.raises(FileNotFoundError):
         store.current_run(spark, wh)
 
