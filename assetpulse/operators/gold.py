@@ -12,6 +12,8 @@ combined map-side and joins only ever see one row per group.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -135,6 +137,24 @@ def building_daily_metrics(telemetry: DataFrame, events: DataFrame, assets: Data
                     _event_side(events, assets, "building_id"), "building_id")
 
 
+def as_figures(tables: dict[str, DataFrame]) -> DataFrame:
+    """Aggregates of different shapes as one table with a row per figure.
+
+    ``period`` is the hour, or midnight of the date; keys that an aggregate
+    lacks are null.
+    """
+    parts = []
+    for name, df in tables.items():
+        period = "timestamp" if "timestamp" in df.columns else "date"
+        measures = [c for c in df.columns if c not in (period, *LOCATION)]
+        keys = [(F.col(k) if k in df.columns else F.lit(None).cast("string")).alias(k) for k in LOCATION]
+        parts.append(df.select(
+            F.lit(name).alias("table_name"), F.col(period).cast("timestamp").alias("period"), *keys,
+            F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
+                               for m in measures]))))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def asset_daily_metrics(telemetry: DataFrame, events: DataFrame,
                         hours: float = R.HOURS_PER_READING) -> DataFrame:
     """Per day and asset: energy, mean temperature and count of events."""

@@ -455,6 +455,14 @@ def stream_events_silver(spark: SparkSession, root: str) -> DataFrame:
     return streams.silver_events_table(spark, store)
 
 
+def stream_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Stream readings and events into the seven aggregates; one row per stored figure."""
+    w = _landing(spark, root)
+    return gold.as_figures(streams.stream_gold(
+        spark, streams.feed_source(root, "telemetry_raw"), streams.feed_source(root, "asset_events_raw"),
+        w.registered_ids, w.silver_assets, new_work_dir(spark, "stream")))
+
+
 def stream_hourly_energy(spark: SparkSession, root: str) -> DataFrame:
     store = new_work_dir(configure(spark), "stream")
     streams.run_telemetry_silver(spark, streams.feed_source(root, "telemetry_raw"),

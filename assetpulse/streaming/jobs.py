@@ -28,6 +28,7 @@ from assetpulse.functions import rules as R
 from assetpulse.operators import gold
 from assetpulse.operators.cleaning import (compare_text, event_compare_key, keep_registered,
                                            telemetry_compare_key)
+from assetpulse.plans.landing import gold_from
 from assetpulse.sources.feeds import (EVENTS_RAW_SCHEMA, TELEMETRY_RAW_SCHEMA, events_bronze,
                                       telemetry_bronze)
 from assetpulse.streaming.incremental import (first_within, hour_bucket, overwrite_partitions,
@@ -35,6 +36,11 @@ from assetpulse.streaming.incremental import (first_within, hour_bucket, overwri
 
 Refresher = Callable[[SparkSession, str, list, int], None]
 
+# The aggregates that new readings, and those that new events, can change.
+GOLD_OF_READINGS = ("hourly_energy", "daily_asset_utilization", "daily_environment", "site_daily_metrics",
+                    "building_daily_metrics", "asset_daily_metrics")
+GOLD_OF_EVENTS = ("daily_fault_stats", "site_daily_metrics", "building_daily_metrics", "asset_daily_metrics")
+
 SILVER_TELEMETRY_SCHEMA = T.StructType([
     T.StructField("ingest_seq", T.LongType()), T.StructField("timestamp", T.TimestampType()),
     *[T.StructField(c, T.StringType()) for c in ("site_id", "building_id", "asset_id", "sensor_id")],
@@ -234,6 +240,36 @@ def refresh_asset_daily_metrics(spark: SparkSession, store: str, dates: list,
     overwrite_partitions(daily, f"{store}/gold/asset_daily_metrics", "date")
 
 
+def gold_refresher(assets: DataFrame, names: tuple[str, ...]) -> Refresher:
+    """Recompute the named aggregates of the touched dates from both silver stores."""
+
+    def refresh(spark: SparkSession, store: str, dates: list, batch_id: int) -> None:
+        if not dates:
+            return
+        tables = gold_from(_silver_on(spark, store, "silver_telemetry", SILVER_TELEMETRY_SCHEMA, dates),
+                           _silver_on(spark, store, "silver_events", SILVER_EVENTS_SCHEMA, dates), assets)
+        for name in names:
+            rows = tables[name]
+            if "date" not in rows.columns:
+                rows = rows.withColumn("date", F.to_date("timestamp"))
+            overwrite_partitions(rows, f"{store}/gold/{name}", "date")
+
+    return refresh
+
+
+def stream_gold(spark: SparkSession, readings: str, events: str, registry_ids: DataFrame, assets: DataFrame,
+                store: str, max_files_per_trigger: int | None = None) -> dict[str, DataFrame]:
+    """Keep the seven gold aggregates current below ``store/gold``; returns them as stored."""
+    run_telemetry_silver(spark, readings, registry_ids, store, (gold_refresher(assets, GOLD_OF_READINGS),),
+                         max_files_per_trigger)
+    run_events_silver(spark, events, registry_ids, store, (gold_refresher(assets, GOLD_OF_EVENTS),),
+                      max_files_per_trigger)
+    shapes = gold_from(spark.createDataFrame([], SILVER_TELEMETRY_SCHEMA),
+                       spark.createDataFrame([], SILVER_EVENTS_SCHEMA), assets)
+    return {name: read_or_empty(spark, f"{store}/gold/{name}", shape.schema).select(*shape.columns)
+            for name, shape in shapes.items()}
+
+
 def silver_telemetry_table(spark: SparkSession, store: str) -> DataFrame:
     return read_or_empty(spark, f"{store}/silver_telemetry", SILVER_TELEMETRY_SCHEMA).select(
         "ingest_seq", "timestamp", "site_id", "building_id", "asset_id", "sensor_id",
