@@ -106,11 +106,34 @@ def in_orders(classes: DataFrame) -> DataFrame:
     return classes.select("doc_id", "marks").mapInPandas(expand, "prefix long, deeper binary, doc_id long")
 
 
-def neighbours(rows: DataFrame) -> DataFrame:
-    """Pairs of sorted neighbours that share a prefix, and how far it reaches."""
+def in_places(rows: DataFrame) -> DataFrame:
+    """The rows sorted and stored; ``at`` numbers them, its high bits being the partition."""
+    parts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    order = ("prefix", "deeper", "doc_id")
+    return stored(rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)).withColumn(
+        "at", F.monotonically_increasing_id())
+
+
+def neighbours(placed: DataFrame) -> DataFrame:
+    """Pairs of sorted neighbours that share a prefix, and how far it reaches.
+
+    The first rows of each partition, a handful, are also handed to those
+    before it, so it makes no difference where the partitions end.
+    """
+    heads = placed.where(F.col("at") % 2**33 < REACH).orderBy("at").toPandas()
+
+    def followed(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, bool]]:
+        last = None
+        for batch in batches:
+            if len(batch):
+                last = batch["at"].iloc[-1]
+                yield batch, True
+        if last is not None and len(after := heads[heads["at"] > last].head(REACH)):
+            yield after, False
+
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept = None
-        for batch in batches:
+        for batch, own in followed(batches):
             # The last rows of one batch are neighbours of the first of the next.
             fresh = 0 if kept is None else len(kept)
             batch = batch if kept is None else pd.concat([kept, batch], ignore_index=True)
@@ -118,15 +141,13 @@ def neighbours(rows: DataFrame) -> DataFrame:
             deeper = np.frombuffer(b"".join(batch["deeper"]), ">u2").reshape(len(batch), -1)
             for step in range(1, min(REACH, len(batch) - 1) + 1):
                 first = np.flatnonzero(prefix[step:] == prefix[:-step])
-                first = first[first + step >= fresh]
+                first = first[(first + step >= fresh) & (own | (first < fresh))]
                 shared = np.cumprod(deeper[first] == deeper[first + step], axis=1).sum(1)
                 a, b = ids[first], ids[first + step]
                 yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "depth": shared + DEPTH})
             kept = batch.tail(REACH)
 
-    parts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-    return (rows.repartitionByRange(parts, "prefix", "deeper", "doc_id")
-            .sortWithinPartitions("prefix", "deeper", "doc_id").mapInPandas(scan, "a long, b long, depth int"))
+    return placed.mapInPandas(scan, "a long, b long, depth int")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
@@ -161,7 +182,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     classes = signs.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(
         F.min("doc_id").alias("doc_id"), F.first("marks").alias("marks"))
     classes = stored(classes)
-    candidates = stored(neighbours(in_orders(classes)).groupBy("a", "b").agg(
+    candidates = stored(neighbours(in_places(in_orders(classes))).groupBy("a", "b").agg(
         F.count("*").alias("orders"), F.max("depth").alias("depth")).where("a <> b"))
     # First each document's likeliest match: in a group of copies these already join most.
     likeliest = candidates.groupBy("b").agg(F.max_by("a", F.struct("orders", "depth", "a")).alias("a"))
