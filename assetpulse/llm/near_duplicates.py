@@ -5,7 +5,9 @@ other components. Similar documents then stand close together in some order,
 and the length of the prefix they share says how similar they may be. Only
 neighbours with a common prefix are compared: where few documents share one,
 these are all that do; in a crowded region the sort itself goes deeper, and
-each document meets those with the longest common prefix.
+each document first meets those with the longest common prefix. Where that
+leaves a crowded region in several groups, its documents are also joined on
+their rarest shingles, of which similar sets must share one.
 
 Candidates are confirmed on the whole shingle sets. Documents with equal sets
 are represented by one of them from the start.
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assetpulse.llm.common import stored
@@ -176,13 +178,15 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     (the smallest doc_id that links lead to) and kept (whether that is the
     document itself). Texts that are null, empty or without words have no
     shingles and stand alone. Two documents at the threshold share a prefix in
-    at least one order with a probability above 0.9999.
+    at least one order with a probability above 0.9999, and are then compared
+    unless other links join them already, however many share that prefix.
     """
     signs = stored(signed(docs, length))
     classes = signs.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(
         F.min("doc_id").alias("doc_id"), F.first("marks").alias("marks"))
     classes = stored(classes)
-    candidates = stored(neighbours(in_places(in_orders(classes))).groupBy("a", "b").agg(
+    placed = in_places(in_orders(classes))
+    candidates = stored(neighbours(placed).groupBy("a", "b").agg(
         F.count("*").alias("orders"), F.max("depth").alias("depth")).where("a <> b"))
     # First each document's likeliest match: in a group of copies these already join most.
     likeliest = candidates.groupBy("b").agg(F.max_by("a", F.struct("orders", "depth", "a")).alias("a"))
@@ -192,7 +196,12 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     apart = (candidates.join(likeliest, ["a", "b"], "left_anti").join(of("a"), "a", "left").join(of("b"), "b", "left")
              .where("coalesce(group_a, a) <> coalesce(group_b, b)"))
     alike = similar_marks(apart, classes, percent)
-    groups = components(links.unionByName(confirmed(alike, docs, length, percent)))
+    links = stored(links.unionByName(confirmed(alike, docs, length, percent)))
+    groups = components(links)
+    open_docs = stored(unsettled(placed, groups))
+    if not open_docs.isEmpty():
+        rare = similar_marks(sharing_rare_shingles(open_docs, docs, length, percent), classes, percent)
+        groups = components(links.unionByName(confirmed(rare, docs, length, percent)))
     found = classes.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "digest", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
     return signs.select("doc_id", "digest", "n_shingles").join(found, ["digest", "n_shingles"], "left").select(
@@ -200,6 +209,47 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
         (F.coalesce("component_id", "doc_id") == F.col("doc_id")).alias("kept"))
 
 
+def unsettled(placed: DataFrame, groups: DataFrame) -> DataFrame:
+    """Documents, with their groups, of prefixes that not all neighbours were compared for.
+
+    Where all documents with a prefix are in one group, there is nothing left to find.
+    """
+    crowded = placed.groupBy("prefix").agg(F.count("*").alias("n")).where(F.col("n") > REACH + 1).select("prefix")
+    members = (placed.select("prefix", "doc_id").join(crowded, "prefix")
+               .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+               .select("prefix", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    several = members.groupBy("prefix").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return members.join(several.where("low < high").select("prefix"), "prefix").select("doc_id", "component").distinct()
+
+
+def sharing_rare_shingles(open_docs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """All pairs from different groups that can be similar enough, by their rarest shingles.
+
+    Sets of which the smaller has n shingles and that reach the threshold t
+    share at least 2tn / (1 + t) of them, and at least t of the larger set. So
+    one shared shingle is among the rarest ones that remain beside so many.
+    """
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, component, text in batch[["doc_id", "component", "text"]].itertuples(index=False):
+                runs = shingles(text, length)
+                yield pd.DataFrame({"doc_id": doc_id, "component": component, "n": len(runs), "run": runs.view(np.int64)})
+
+    runs = stored(docs.select("doc_id", "text").join(open_docs, "doc_id").select("doc_id", "component", "text")
+                  .mapInPandas(cut, "doc_id long, component long, n long, run long"))
+    rarest = Window.partitionBy("doc_id").orderBy("spread", "run")
+    # A shingle of one document takes its place among the rarest, but joins nothing.
+    ranked = (runs.join(runs.groupBy("run").agg(F.count("*").alias("spread")), "run")
+              .withColumn("beside", F.col("n") - F.row_number().over(rarest) + 1).where("spread > 1"))
+    larger = stored(ranked.where(F.col("beside") >= F.ceil(F.col("n") * percent / 100)))
+    smaller = larger.where(F.col("beside") >= F.ceil(F.col("n") * (2 * percent) / (100 + percent)))
+    x, y = smaller.alias("x"), larger.alias("y")
+    return x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.component") != F.col("y.component"))
+                  & (F.struct("x.n", "x.doc_id") < F.struct("y.n", "y.doc_id"))
+                  & (F.col("x.n") * 100 >= F.col("y.n") * percent)).select(
+        F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
 def similar_marks(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Pairs whose signatures agree as often as similar sets' do in all but one case of 100,000."""
     share = percent / 100
