@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 BUCKETS = 2**18
 LENGTHS = (3, 4, 5)
+#: Labelled texts that a full sample has.
+FULL_SAMPLE = 4_500
 WORD = re.compile(r"\w+")
 #: Words whose number a task keeps; when full, the store starts afresh.
 KNOWN_WORDS = 400_000
@@ -37,7 +39,12 @@ def subwords(word: str) -> list[int]:
 
 
 def telling_buckets(seen: list[np.ndarray], toxic: np.ndarray, most: int, least_z: float) -> np.ndarray:
-    """Buckets that occur in clearly more texts of one label than of the other."""
+    """Buckets that occur in clearly more texts of one label than of the other.
+
+    ``least_z`` holds for ``FULL_SAMPLE`` texts. What a bucket can reach grows with
+    the root of their number and chance hits do not, so the gate takes the middle way.
+    """
+    least_z *= min(1.0, len(toxic) / FULL_SAMPLE) ** 0.25
     counts = np.zeros((2, BUCKETS))
     for buckets, label in zip(seen, toxic):
         counts[label, buckets] += 1
@@ -67,6 +74,8 @@ def fit(texts: list[str], toxic: np.ndarray, dims: int = 4, steps: int = 250, ra
                 parts[word] = np.array(subwords(word), np.int32)
     seen = [np.unique(np.concatenate([parts[w] for w in words])) if words else np.zeros(0, int) for words in bags]
     buckets = telling_buckets(seen, toxic, most, least_z)
+    if not len(buckets):  # nothing tells them apart
+        return np.append(np.zeros(BUCKETS), -5.0)
     column = np.full(BUCKETS, -1)
     column[buckets] = np.arange(len(buckets))
     told = {w: (c[c >= 0], len(c)) for w, p in parts.items() if ((c := column[p]) >= 0).any()}
