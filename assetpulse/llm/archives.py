@@ -129,10 +129,13 @@ def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def read_warc(spark: SparkSession, folder: str, capture_header: str = "X-Capture") -> DataFrame:
-    """What the WARC files in ``folder`` say of every record, one row each.
+    """Every record of the WARC files in ``folder``, one row each.
 
     Returns capture, payload_bytes, payload_digest (hexadecimal SHA-1),
-    record_type and refers_to, the capture that a revisit stands for.
+    record_type and refers_to, the capture that a revisit stands for. Length
+    and digest are those of the payload itself, and reading fails if the
+    record's header names others. Only revisits, which hold no payload, are
+    taken at their word.
     """
     number = re.compile(rb"(?im)^" + re.escape(capture_header.encode()) + rb":\s*(-?\d+)\s*$")
 
@@ -141,11 +144,13 @@ def read_warc(spark: SparkSession, folder: str, capture_header: str = "X-Capture
             for content in batch["content"]:
                 rows = []
                 for f, block in warc_records(gzip.decompress(content)):
-                    found = number.search(split_http(block)[0].replace(b"\r", b""))
+                    http, payload = split_http(block)
+                    found = number.search(http.replace(b"\r", b""))
                     refers = f.get("warc-refers-to-capture")
-                    rows.append((int(found[1]) if found else None, int(f["warc-payload-length"]),
-                                 f["warc-payload-digest"].removeprefix("sha1:"), f["warc-type"],
-                                 int(refers) if refers else None))
+                    told = int(f["warc-payload-length"]), f["warc-payload-digest"].removeprefix("sha1:")
+                    if f["warc-type"] != "revisit" and told != (len(payload), hashlib.sha1(payload).hexdigest()):
+                        raise ValueError(f"damaged payload in record {f['warc-record-id']}")
+                    rows.append((int(found[1]) if found else None, *told, f["warc-type"], int(refers) if refers else None))
                 yield pd.DataFrame(rows, columns=["capture", "payload_bytes", "payload_digest", "record_type", "refers_to"]
                                    ).astype({"capture": "Int64", "refers_to": "Int64"})
 
