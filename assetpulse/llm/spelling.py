@@ -35,13 +35,13 @@ def word_counts(docs: DataFrame, shortest: int, least: int) -> DataFrame:
             .where(F.col("n") >= least))
 
 
-def chosen_pivots(prefix: list[tuple[int, str, int]]) -> set[int]:
+def chosen_pivots(prefix: list[tuple[int, int]]) -> tuple[int, int]:
     """Places of the two bigrams without overlap that are rarest together.
 
-    ``prefix`` holds rank, bigram and place. Going from left to right, the best
+    ``prefix`` holds rank and place. Going from left to right, the best
     pair that ends at a place joins it to the rarest one at least two before.
     """
-    by_place = sorted((place, rank) for rank, _, place in prefix)
+    by_place = sorted((place, rank) for rank, place in prefix)
     best, rarest, behind = None, None, 0
     for place, rank in by_place:
         while by_place[behind][0] <= place - 2:
@@ -50,15 +50,33 @@ def chosen_pivots(prefix: list[tuple[int, str, int]]) -> set[int]:
             behind += 1
         if rarest and (best is None or rarest[1] + rank < best[0]):
             best = rarest[1] + rank, rarest[0], place
-    return set(best[1:])
+    return best[1:]
 
 
-def indexed_grams(words: DataFrame) -> DataFrame:
-    """The rarest bigrams of every word, with a hash of what stands on either side.
+def sides(word: str, place: int) -> tuple[tuple[str, str], tuple[str, str]]:
+    """A bigram with all before it and the word's end, and with all after it and the word's start."""
+    return (word[:place + 2], word[-2:] + ">"), ("<" + word[:2], word[place:])
+
+
+def index_rows(word: str, ranks: dict[str, int]) -> Iterator[tuple[int, int, bool]]:
+    """What a word is found by: hash, place of the bigram, and whether the word looks for others with it.
 
-    A word has one row per bigram and side, and the pivots are marked. All
-    places of the last bigram count, so that equal ones are in or out together.
+    All places of the last of the rarest bigrams count, so that equal ones are
+    in or out together.
     """
+    ranked = sorted((ranks[word[i:i + 2]], i) for i in range(len(word) - 1))
+    prefix = [g for g in ranked if g[0] <= ranked[PREFIX - 1][0]]
+    first, second = chosen_pivots(prefix)
+    found_by = [(side, place, False) for _, place in prefix for side in sides(word, place)]
+    found_by += [(("", word[k:]), 0, False) for k in (1, 2, 3)] + [((word[:-k], ""), 0, False) for k in (1, 2, 3)]
+    looks_for = [(sides(word, first)[0], first, True), (sides(word, second)[1], second, True),
+                 (("", word[2:]), 0, True), ((word[:-2], ""), 0, True)]
+    for side, place, looks in found_by + looks_for:
+        yield xxh3_64_intdigest(" ".join(side)) - 2**63, place, looks
+
+
+def indexed_grams(words: DataFrame) -> DataFrame:
+    """The index of all words by their rarest bigrams: word, side, place and pivot."""
     grams = words.select(F.explode(F.expr("transform(sequence(1, length(word) - 1), i -> substr(word, i, 2))")).alias("gram"))
     # Two letters of the alphabet above: at most 8,100 bigrams.
     counts = grams.groupBy("gram").count().orderBy("count", "gram").toPandas()
@@ -66,16 +84,8 @@ def indexed_grams(words: DataFrame) -> DataFrame:
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for word in batch["word"]:
-                all_grams = sorted((ranks[word[i:i + 2]], word[i:i + 2], i) for i in range(len(word) - 1))
-                last = all_grams[PREFIX - 1][0]
-                prefix = [g for g in all_grams if g[0] <= last]
-                pivots = chosen_pivots(prefix)
-                for _, gram, place in prefix:
-                    sides = f"<{word[:place]}{gram}", f"{gram}{word[place + 2:]}>"
-                    rows += [(word, xxh3_64_intdigest(side) - 2**63, place, place in pivots) for side in sides]
-            yield pd.DataFrame(rows, columns=["word", "side", "place", "pivot"])
+            yield pd.DataFrame([(word, *row) for word in batch["word"] for row in index_rows(word, ranks)],
+                               columns=["word", "side", "place", "pivot"])
 
     return words.select("word").mapInPandas(index, "word string, side long, place int, pivot boolean")
 
@@ -83,7 +93,7 @@ def indexed_grams(words: DataFrame) -> DataFrame:
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs of words that differ by one inserted, deleted or replaced letter, as a < b."""
     grams = stored(indexed_grams(words))
-    pivots, others = grams.where("pivot").alias("p"), grams.alias("o")
+    pivots, others = grams.where("pivot").alias("p"), grams.where("not pivot").alias("o")
     close = ((F.col("p.side") == F.col("o.side")) & (F.col("p.word") != F.col("o.word"))
              & (F.abs(F.col("p.place") - F.col("o.place")) <= 1)
              & (F.abs(F.length("p.word") - F.length("o.word")) <= 1)
