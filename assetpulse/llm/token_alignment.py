@@ -33,6 +33,8 @@ from assetpulse.session import new_work_dir
 
 #: Tokens of both vocabularies aligned at once, and links of a group listed one by one.
 STEP, LISTED = 1_000_000, 4_096
+#: Words kept ready in a task, and their length; a full store starts afresh.
+KNOWN_WORDS, LONG_WORD = 400_000, 64
 #: Pairs whose counts a task holds; more are counted in several rounds.
 ROUND = 4_000_000
 #: Counts per row while they are added up, and rows added at once.
@@ -55,15 +57,37 @@ class Vocabularies:
             lengths[self.bytes_of_a.encode_single_token(token)] = len(token)
         self.lengths = lengths, np.array([len(b) for b in self.b], np.int64)
 
-    def encode(self, text: str | None) -> tuple[list[int], list[int]]:
-        """Ids of a space and the text in A and in B; none where either loses a byte."""
+        self.types = tuple(np.min_scalar_type(max(len(n) - 1, 1)).newbyteorder("<") for n in self.lengths)
+        # Where spaces only start pieces, words behind single spaces are encoded one by one.
+        self.by_words = all("▁" not in p.lstrip("▁") for p in pieces)
+        self.known: dict[str, tuple[bytes, bytes] | None] = {}
+
+    def encode_whole(self, text: str) -> tuple[bytes, bytes]:
+        """Ids of a space and the text in A and in B; none if B cannot spell them."""
+        a, b = self.bytes_of_a.encode_ordinary(f" {text}"), self.pieces.encode(text)
+        if b"".join(map(self.b.__getitem__, b)) != f" {text}".encode():
+            return b"", b""
+        return np.array(a, self.types[0]).tobytes(), np.array(b, self.types[1]).tobytes()
+
+    def encode_word(self, word: str) -> tuple[bytes, bytes] | None:
+        """The same for a word that is kept; None for what can change its neighbours' ids."""
+        coded = None if not word or word[0].isspace() else self.encode_whole(word)
+        coded = coded if coded and coded[0] else None
+        if len(word) <= LONG_WORD:
+            if len(self.known) >= KNOWN_WORDS:
+                self.known.clear()
+            self.known[word] = coded
+        return coded
+
+    def encode(self, text: str | None) -> tuple[bytes, bytes]:
+        """Ids of a space and the whole text in A and in B; none for no text."""
         if not text:
-            return [], []
-        whole = f" {text}"
-        a, b = self.bytes_of_a.encode_ordinary(whole), self.pieces.encode(text)
-        raw = whole.encode()
-        same = self.bytes_of_a.decode_bytes(a) == raw and b"".join(map(self.b.__getitem__, b)) == raw
-        return (a, b) if same else ([], [])
+            return b"", b""
+        known, encode_word = self.known, self.encode_word
+        coded = [known[w] if w in known else encode_word(w) for w in text.split(" ")] if self.by_words else [None]
+        if None in coded:
+            return self.encode_whole(text)
+        return b"".join([c[0] for c in coded]), b"".join([c[1] for c in coded])
 
 
 @lru_cache(maxsize=1)
@@ -72,11 +96,6 @@ def vocabularies(tokenizer_json: bytes, piece_model: bytes) -> Vocabularies:
     return Vocabularies(tokenizer_json, piece_model)
 
 
-def narrow(size: int) -> np.dtype:
-    """The smallest type for ids below ``size``."""
-    return np.min_scalar_type(max(size - 1, 1)).newbyteorder("<")
-
-
 class Aligned(NamedTuple):
     """Links of several documents, and the groups that they come from."""
 
@@ -156,7 +175,7 @@ def portions(batch: pd.DataFrame, types: tuple[np.dtype, np.dtype]) -> Iterator[
         yield at, a, b, sizes[0][at], sizes[1][at]
 
 
-def encoded(docs: DataFrame, files: tuple[bytes, bytes], types: tuple[np.dtype, np.dtype]) -> DataFrame:
+def encoded(docs: DataFrame, files: tuple[bytes, bytes]) -> DataFrame:
     """The ids of every document in both vocabularies, as bytes."""
     shared = docs.sparkSession.sparkContext.broadcast(files)
 
@@ -166,8 +185,7 @@ def encoded(docs: DataFrame, files: tuple[bytes, bytes], types: tuple[np.dtype,
             for start in range(0, len(batch), 256):
                 part = batch.iloc[start:start + 256]
                 ids = [both.encode(text) for text in part["text"]]
-                yield pd.DataFrame({"doc_id": part["doc_id"], **{
-                    name: [np.array(row[k], types[k]).tobytes() for row in ids] for k, name in enumerate("ab")}})
+                yield pd.DataFrame({"doc_id": part["doc_id"], "a": [a for a, _ in ids], "b": [b for _, b in ids]})
 
     # As text, ids stay whole numbers beside nulls.
     return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
@@ -203,14 +221,14 @@ def counted(rows: DataFrame, index: PerfectHash, lengths: tuple, types: tuple) -
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts, part = np.zeros(len(shared.value.keys), np.int64), 0
+        ids_pairs = len(lengths[0]) * len(lengths[1])
         for batch in batches:
             part = int(batch["part"].iloc[0]) if len(batch) else part
             for at, a, b, n_a, _ in portions(batch, types):
-                links = align(a, b, np.repeat(at, n_a), lengths)
-                numbers = shared.value.numbers(links.pair)
-                held = numbers >= 0
-                once = np.unique(links.doc[held] * len(counts) + numbers[held])
-                np.add.at(counts, once % max(len(counts), 1), 1)
+                links = align(a, b, np.repeat(np.arange(len(at)), n_a), lengths)
+                once = np.unique(links.doc * ids_pairs + links.pair)
+                numbers = shared.value.numbers(once % ids_pairs)
+                np.add.at(counts, numbers[numbers >= 0], 1)
         blocks = [(part, i // BLOCK, counts[i:i + BLOCK].tobytes())
                   for i in range(0, len(counts), BLOCK) if counts[i:i + BLOCK].any()]
         yield pd.DataFrame(blocks, columns=["part", "block", "counts"])
@@ -278,10 +296,10 @@ def align_vocabularies(docs: DataFrame, tokenizer_file: str, model_file: str) ->
     """
     with open(tokenizer_file, "rb") as one, open(model_file, "rb") as other:
         files = one.read(), other.read()
-    lengths = vocabularies(*files).lengths
-    types = narrow(len(lengths[0])), narrow(len(lengths[1]))
+    both = vocabularies(*files)
+    lengths, types = both.lengths, both.types
     spark, work = docs.sparkSession, new_work_dir(docs.sparkSession, "aligned")
-    encoded(docs, files, types).write.parquet(f"{work}/ids", compression="zstd")
+    encoded(docs, files).write.parquet(f"{work}/ids", compression="zstd")
     rows = spark.read.parquet(f"{work}/ids")
     distinct_pairs(rows, lengths, types).write.parquet(f"{work}/pairs")
     pairs = spark.read.parquet(f"{work}/pairs")
