@@ -175,6 +175,20 @@ def silver_events(events_bronze: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
+def event_groups(events_bronze: DataFrame) -> DataFrame:
+    """One row per group of equal landed events: the payload, ``first_seq`` and ``copies``."""
+    return events_bronze.groupBy(*EVENT_PAYLOAD).agg(
+        F.min("ingest_seq").alias("first_seq"), F.count(F.lit(1)).alias("copies"))
+
+
+def silver_events_from_groups(groups: DataFrame, ids: DataFrame) -> DataFrame:
+    """``silver_events`` from stored :func:`event_groups`."""
+    parsed = groups.withColumn("_ts", R.parse_time("timestamp"))
+    return keep_registered(parsed.where(F.col("_ts").isNotNull()), ids).select(
+        F.col("first_seq").alias("ingest_seq"), "event_id", F.col("_ts").alias("timestamp"), "asset_id",
+        "event_type", "severity", "message")
+
+
 def before_range_rule(telemetry_bronze: DataFrame, ids: DataFrame) -> DataFrame:
     """Readings that survive every rule but the range rule: comparison columns, ``_ts``, ``ingest_seq``."""
     parsed = parse_readings(telemetry_bronze).where(F.col("_ts").isNotNull())

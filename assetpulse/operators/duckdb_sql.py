@@ -701,3 +701,22 @@ ORACLE_SQL["hierarchy_cycles"] = _with("""
         FROM w JOIN edges e ON e.parent_asset_id = w.cur
         WHERE NOT list_contains(w.path, w.cur))
       SELECT * FROM w WHERE cur = start_id)""")
+
+# Rows are ranked among their equals by the week of their arrival, then by landing order.
+_WEEK = "CAST(date_trunc('week', ingested_at) AS DATE)"
+ORACLE_SQL["incremental_warehouse_load"] = _with(f"""
+    q AS (
+      SELECT {_WEEK} AS load_week, 'telemetry' AS feed, CAST(ts AS DATE) AS day,
+             row_number() OVER (PARTITION BY {_TKEY} ORDER BY {_WEEK}, ingest_seq) AS place,
+             coalesce(asset_id IN (SELECT asset_id FROM reg) AND ts IS NOT NULL AND temperature_n BETWEEN -50 AND 100
+                      AND power_consumption_n BETWEEN 0 AND 2000, false) AS good
+      FROM tv
+      UNION ALL
+      SELECT {_WEEK}, 'events', CAST(ts AS DATE),
+             row_number() OVER (PARTITION BY {_EKEY} ORDER BY {_WEEK}, ingest_seq),
+             coalesce(asset_id IN (SELECT asset_id FROM reg) AND ts IS NOT NULL, false)
+      FROM ek)
+    SELECT load_week, feed, count(*) AS landed_rows, count(*) FILTER (place > 1) AS duplicate_rows,
+           count(*) FILTER (place = 1 AND NOT good) AS rejected_rows, count(*) FILTER (place = 1 AND good) AS loaded_rows,
+           count(DISTINCT day) FILTER (place = 1 AND good) AS refreshed_dates
+    FROM q GROUP BY load_week, feed""")

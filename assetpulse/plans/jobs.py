@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetpulse.operators import analytics, audit, cleaning, gold, hierarchy, quarantine, reliability, star
-from assetpulse.plans import warehouse
+from assetpulse.plans import warehouse, weekly_loads
 from assetpulse.plans.landing import Landing, gold_from
 from assetpulse.session import configure, new_work_dir
 from assetpulse.sources import json_feed, store
@@ -428,6 +428,11 @@ def run_named_queries(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.run_named_queries(spark, wh, AS_OF)
 
 
+def incremental_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the feeds into a fresh warehouse week by week; one row per week and feed."""
+    return weekly_loads.load_weeks(_landing(spark, root), new_work_dir(spark, "weekly-loads"))
+
+
 # Streams
 
 def _registry_ids(spark: SparkSession, root: str) -> DataFrame:
