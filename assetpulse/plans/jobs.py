@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetpulse.operators import analytics, audit, cleaning, gold, hierarchy, quarantine, reliability, star
-from assetpulse.plans import warehouse, weekly_loads
+from assetpulse.plans import file_loads, warehouse, weekly_loads
 from assetpulse.plans.landing import Landing, gold_from
 from assetpulse.session import configure, new_work_dir
 from assetpulse.sources import json_feed, store
 from assetpulse.sources.feeds import read_feed
+from assetpulse.sources.reading_files import read_files
 from assetpulse.streaming import jobs as streams
 from assetpulse.streaming.incremental import read_or_empty
 
@@ -433,6 +434,12 @@ def incremental_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
     return weekly_loads.load_weeks(_landing(spark, root), new_work_dir(spark, "weekly-loads"))
 
 
+def telemetry_files_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load all landed reading files into a fresh table of clean readings."""
+    w = _landing(spark, root)
+    return file_loads.load_files(read_files(spark, root), w.registered_ids, new_work_dir(spark, "reading-files"))
+
+
 # Streams
 
 def _registry_ids(spark: SparkSession, root: str) -> DataFrame:

@@ -46,6 +46,16 @@ def _fits(name: str) -> Column:
     return kind.isNull() | (kind == "VOID") | expected
 
 
+def _reading_fields(p: DataFrame) -> list[Column]:
+    """The reading fields of parsed records; a missing or misfit one is null."""
+    cols = []
+    for name in TELEMETRY_PAYLOAD:
+        ok = p["_obj"] & _fits(name) & (_kind(name) != "VOID")
+        target = "double" if name in NUMERIC_FIELDS else "string"
+        cols.append(F.when(ok, F.expr(f"try_variant_get(_v, '$.{name}', '{target}')")).alias(name))
+    return cols
+
+
 def json_telemetry_scan(raw: DataFrame) -> DataFrame:
     """One row per landed record: reading fields typed, misfits and junk flagged.
 
@@ -53,14 +63,21 @@ def json_telemetry_scan(raw: DataFrame) -> DataFrame:
     object or when an expected field has the wrong kind; nothing is dropped.
     """
     p = _parsed(raw)
-    cols = []
-    for name in TELEMETRY_PAYLOAD:
-        ok = p["_obj"] & _fits(name) & (_kind(name) != "VOID")
-        target = "double" if name in NUMERIC_FIELDS else "string"
-        cols.append(F.when(ok, F.expr(f"try_variant_get(_v, '$.{name}', '{target}')")).alias(name))
     all_fit = reduce(lambda a, b: a & b, [_fits(n) for n in TELEMETRY_PAYLOAD])
     corrupt = F.when(~p["_obj"] | ~F.coalesce(all_fit, F.lit(False)), F.col("record"))
-    return p.select("ingest_seq", "received_at", *cols, corrupt.alias("corrupt_record"))
+    return p.select("ingest_seq", "received_at", *_reading_fields(p), corrupt.alias("corrupt_record"))
+
+
+def parsed_readings(raw: DataFrame) -> DataFrame:
+    """Every column of ``raw`` and the reading fields of its ``record``.
+
+    ``whole`` tells whether the record is one complete object, ``mismatch``
+    whether it is not, or misses a field or has one of the wrong kind.
+    """
+    p = _parsed(raw)
+    departs = reduce(lambda a, b: a | b, [_kind(n).isNull() | ~_fits(n) for n in TELEMETRY_PAYLOAD])
+    return p.select(*raw.columns, p["_obj"].alias("whole"),
+                    F.coalesce(~p["_obj"] | departs, F.lit(True)).alias("mismatch"), *_reading_fields(p))
 
 
 def record_findings(raw: DataFrame) -> DataFrame:
