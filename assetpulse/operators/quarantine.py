@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from assetpulse.functions import rules as R
 from assetpulse.operators.cleaning import event_compare_key, telemetry_compare_key
 from assetpulse.sources.json_feed import record_findings
+from assetpulse.sources.reading_files import file_records
 
 
 def _firsts(df: DataFrame, key: Column) -> DataFrame:
@@ -95,6 +96,16 @@ def text_records_by_batch(telemetry_b: DataFrame) -> DataFrame:
         F.date_trunc("hour", "ingested_at").alias("batch_hour"), mismatch.alias("mismatch"))
 
 
+def file_records_by_batch(files: DataFrame) -> DataFrame:
+    """Records of landed reading files with their batch (the file) and a mismatch flag.
+
+    A record mismatches when it is cut off, misses an expected field or has a
+    measure that is not a number.
+    """
+    names = files.select("file_seq", F.col("file_name").alias("source"), F.date_trunc("hour", "landed_at").alias("batch_hour"))
+    return file_records(files).join(names, "file_seq").withColumn("feed", F.lit("files"))
+
+
 def batch_verdicts(records: DataFrame, threshold: float = SEVERE_MISMATCH_SHARE) -> DataFrame:
     """Per landed batch: records, mismatched records, their share and whether to divert it."""
     stats = records.groupBy(*BATCH_KEYS).agg(

@@ -9,6 +9,8 @@ Parameters default to the values the operations dashboard uses.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from assetpulse.plans.landing import Landing, gold_from
 from assetpulse.session import configure, new_work_dir
 from assetpulse.sources import json_feed, store
 from assetpulse.sources.feeds import read_feed
-from assetpulse.sources.reading_files import read_files
+from assetpulse.sources.reading_files import FILE_SCHEMA, read_files
 from assetpulse.streaming import jobs as streams
 from assetpulse.streaming.incremental import read_or_empty
 
@@ -141,19 +143,23 @@ def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
 def schema_mismatch_divert(spark: SparkSession, root: str) -> DataFrame:
     """Judge every landed batch; store diverted batches' records apart from the loaded ones.
 
+    A batch is a reading file, or what a gateway sent, or the text readings that landed, in one hour.
     Returns one verdict per batch (feed, source, batch_hour, records,
     mismatched_records, mismatch_share, diverted).
     """
     w = _landing(spark, root)
     out = new_work_dir(spark, "divert")
-    json_rows = quarantine.json_records_by_batch(read_feed(spark, root, "telemetry_json"))
-    text_rows = quarantine.text_records_by_batch(w.telemetry_bronze)
+    landed = {
+        "json": quarantine.json_records_by_batch(read_feed(spark, root, "telemetry_json")),
+        "telemetry": quarantine.text_records_by_batch(w.telemetry_bronze),
+        "files": quarantine.file_records_by_batch(read_or_empty(spark, f"{root}/telemetry_files.parquet", FILE_SCHEMA)),
+    }
     keys = list(quarantine.BATCH_KEYS) + ["mismatch"]
     verdicts = quarantine.batch_verdicts(
-        json_rows.select(*keys).unionByName(text_rows.select(*keys)))
+        reduce(DataFrame.unionByName, [rows.select(*keys) for rows in landed.values()]))
     store.write_table(verdicts, f"{out}/verdicts")
     stored = spark.read.parquet(f"{out}/verdicts")
-    for name, rows in (("json", json_rows), ("telemetry", text_rows)):
+    for name, rows in landed.items():
         judged = quarantine.with_verdict(rows, stored)
         store.write_table(judged.where("diverted"), f"{out}/diverted_{name}")
         store.write_table(judged.where("NOT diverted"), f"{out}/accepted_{name}")

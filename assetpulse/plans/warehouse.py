@@ -183,8 +183,10 @@ def run_named_queries(spark: SparkSession, warehouse_root: str, as_of: str,
                       questions: dict[str, Callable] | None = None) -> DataFrame:
     """Answer each stored question over the published tables, isolating failures.
 
-    Each answer is stored as its own table under the run's ``answers`` folder;
-    a question that fails is reported with status ``error`` and never raised.
+    Each answer is stored as its own table under the run's ``answers`` folder
+    and opened as the view ``answer_<question>``, so ``spark.table`` reads it. A
+    question that fails is reported with status ``error`` and never raised; it
+    has no view.
     """
     run_id = store.current_run(spark, warehouse_root)
     base = store.run_dir(warehouse_root, run_id)
@@ -197,9 +199,11 @@ def run_named_queries(spark: SparkSession, warehouse_root: str, as_of: str,
         try:
             path = f"{base}/answers/{name}"
             store.write_table(question(table), path)
-            n = spark.read.parquet(path).count()
-            statuses.append((name, "ok", n))
+            answer = spark.read.parquet(path)
+            statuses.append((name, "ok", answer.count()))
+            answer.createOrReplaceTempView(f"answer_{name}")
         except Exception:
+            spark.catalog.dropTempView(f"answer_{name}")
             statuses.append((name, "error", None))
     return spark.createDataFrame(statuses, "query_name string, status string, row_count bigint")
 
