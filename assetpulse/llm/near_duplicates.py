@@ -6,8 +6,8 @@ and the length of the prefix they share says how similar they may be. Only
 neighbours with a common prefix are compared: where few documents share one,
 these are all that do; in a crowded region the sort itself goes deeper, and
 each document first meets those with the longest common prefix. Where that
-leaves a crowded region in several groups, its documents are also joined on
-their rarest shingles, of which similar sets must share one.
+leaves a crowded region in several groups, its documents are sorted in many
+more orders, with longer prefixes, until a round of these joins no more groups.
 
 Candidates are confirmed on the whole shingle sets. Documents with equal sets
 are represented by one of them from the start.
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetpulse.llm.common import stored
@@ -33,6 +33,10 @@ ORDERS, DEPTH = 20, 4
 COMPONENTS = ORDERS * DEPTH
 #: Neighbours on each side that a document is compared with in each order.
 REACH = 6
+#: Orders of one more round for crowded regions, the components that sort them, and those compared at once.
+MORE_ORDERS, MORE_DEPTH, BRIEF = 32, 16, 40
+#: So many pairs of ids, 8 MB, are sent to all tasks; more are joined by shuffling.
+FEW_PAIRS = 500_000
 _random = np.random.default_rng(20)
 FACTORS = _random.integers(1, 2**63, COMPONENTS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -89,23 +93,30 @@ def signed(docs: DataFrame, length: int) -> DataFrame:
         sign, "doc_id long, n_shingles long, digest long, marks binary")
 
 
-def in_orders(classes: DataFrame) -> DataFrame:
-    """One row per document and order: the prefix's hash, then deeper components."""
+def in_orders(classes: DataFrame, sequences: np.ndarray) -> DataFrame:
+    """One row per document and order: the prefix's hash, then deeper components.
+
+    Each of the ``sequences`` names the components of an order. Other columns
+    than the signature are kept.
+    """
+    kept = [c for c in classes.columns if c != "marks"]
+
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if not len(batch):
                 continue
             marks = np.frombuffer(b"".join(batch["marks"]), np.uint32).reshape(len(batch), COMPONENTS).astype(np.uint64)
-            for order in range(ORDERS):
-                turned = np.roll(marks, -order * DEPTH, axis=1)
+            for order, sequence in enumerate(sequences):
+                turned = marks[:, sequence]
                 prefix = np.full(len(batch), order, np.uint64)
                 for k in range(DEPTH):
                     prefix = mixed(prefix * np.uint64(31) + turned[:, k] + np.uint64(1))
-                deeper = (turned[:, DEPTH:DEPTH + 8] & np.uint64(0xFFFF)).astype(">u2")
+                deeper = (turned[:, DEPTH:] & np.uint64(0xFFFF)).astype(">u2")
                 yield pd.DataFrame({"prefix": prefix.view(np.int64), "deeper": [row.tobytes() for row in deeper],
-                                    "doc_id": batch["doc_id"].to_numpy()})
+                                    **{c: batch[c] for c in kept}})
 
-    return classes.select("doc_id", "marks").mapInPandas(expand, "prefix long, deeper binary, doc_id long")
+    types = ", ".join(f"{c} {classes.schema[c].dataType.simpleString()}" for c in kept)
+    return classes.mapInPandas(expand, f"prefix long, deeper binary, {types}")
 
 
 def in_places(rows: DataFrame) -> DataFrame:
@@ -116,9 +127,12 @@ def in_places(rows: DataFrame) -> DataFrame:
         "at", F.monotonically_increasing_id())
 
 
-def neighbours(placed: DataFrame) -> DataFrame:
+def neighbours(placed: DataFrame, least: float = 0) -> DataFrame:
     """Pairs of sorted neighbours that share a prefix, and how far it reaches.
 
+    With ``least``, only those from different groups whose brief signatures
+    agree in so many components.
+
     The first rows of each partition, a handful, are also handed to those
     before it, so it makes no difference where the partitions end.
     """
@@ -144,6 +158,11 @@ def neighbours(placed: DataFrame) -> DataFrame:
             for step in range(1, min(REACH, len(batch) - 1) + 1):
                 first = np.flatnonzero(prefix[step:] == prefix[:-step])
                 first = first[(first + step >= fresh) & (own | (first < fresh))]
+                if least:  # look at the brief signatures here, before there are pairs
+                    brief = np.frombuffer(b"".join(batch["brief"]), np.uint8).reshape(len(batch), -1)
+                    groups = batch["component"].to_numpy()
+                    first = first[groups[first] != groups[first + step]]
+                    first = first[(brief[first] == brief[first + step]).sum(1) >= least]
                 shared = np.cumprod(deeper[first] == deeper[first + step], axis=1).sum(1)
                 a, b = ids[first], ids[first + step]
                 yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "depth": shared + DEPTH})
@@ -166,9 +185,15 @@ def confirmed(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> D
                 same.append(100 * shared >= percent * (len(one) + len(known[b]) - shared))
             yield batch.loc[same, ["a", "b"]]
 
-    texts = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("left"))
-    others = docs.select(F.col("doc_id").alias("b"), F.col("text").alias("right"))
-    return pairs.select("a", "b").join(texts, "a").join(others, "b").mapInPandas(compare, "a long, b long")
+    pairs = stored(pairs.select("a", "b"))
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    if pairs.count() <= FEW_PAIRS:
+        ids = F.broadcast(ids)
+    # Only the texts of these pairs are moved.
+    wanted = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    return (pairs.join(wanted.select(F.col("doc_id").alias("a"), F.col("text").alias("left")), "a")
+            .join(wanted.select(F.col("doc_id").alias("b"), F.col("text").alias("right")), "b")
+            .mapInPandas(compare, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -178,30 +203,44 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     (the smallest doc_id that links lead to) and kept (whether that is the
     document itself). Texts that are null, empty or without words have no
     shingles and stand alone. Two documents at the threshold share a prefix in
-    at least one order with a probability above 0.9999, and are then compared
-    unless other links join them already, however many share that prefix.
+    at least one order with a probability above 0.9999. If at most six others
+    share it, they are compared; in crowded regions they have to come close in
+    one of many more orders.
     """
     signs = stored(signed(docs, length))
     classes = signs.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(
         F.min("doc_id").alias("doc_id"), F.first("marks").alias("marks"))
     classes = stored(classes)
-    placed = in_places(in_orders(classes))
-    candidates = stored(neighbours(placed).groupBy("a", "b").agg(
-        F.count("*").alias("orders"), F.max("depth").alias("depth")).where("a <> b"))
-    # First each document's likeliest match: in a group of copies these already join most.
-    likeliest = candidates.groupBy("b").agg(F.max_by("a", F.struct("orders", "depth", "a")).alias("a"))
-    links = stored(confirmed(likeliest, docs, length, percent))
-    groups = components(links)
-    of = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
-    apart = (candidates.join(likeliest, ["a", "b"], "left_anti").join(of("a"), "a", "left").join(of("b"), "b", "left")
-             .where("coalesce(group_a, a) <> coalesce(group_b, b)"))
-    alike = similar_marks(apart, classes, percent)
-    links = stored(links.unionByName(confirmed(alike, docs, length, percent)))
+    shifts = DEPTH * np.arange(ORDERS)[:, None] + np.arange(DEPTH + 8)
+    placed = in_places(in_orders(classes.select("doc_id", "marks"), shifts % COMPONENTS))
+
+    def linked(pairs: DataFrame, links: DataFrame | None) -> DataFrame:
+        """Add what is similar enough among pairs of neighbours to the links."""
+        candidates = stored(pairs.groupBy("a", "b").agg(
+            F.count("*").alias("orders"), F.max("depth").alias("depth")).where("a <> b"))
+        # First each document's likeliest match: in a group of copies these already join most.
+        likeliest = candidates.groupBy("b").agg(F.max_by("a", F.struct("orders", "depth", "a")).alias("a"))
+        found = stored(confirmed(likeliest, docs, length, percent))
+        links = found if links is None else links.unionByName(found)
+        groups = components(links)
+        of = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
+        apart = (candidates.join(likeliest, ["a", "b"], "left_anti").join(of("a"), "a", "left").join(of("b"), "b", "left")
+                 .where("coalesce(group_a, a) <> coalesce(group_b, b)"))
+        return stored(links.unionByName(confirmed(similar_marks(apart, classes, percent), docs, length, percent)))
+
+    links = linked(neighbours(placed), None)
     groups = components(links)
     open_docs = stored(unsettled(placed, groups))
-    if not open_docs.isEmpty():
-        rare = similar_marks(sharing_rare_shingles(open_docs, docs, length, percent), classes, percent)
-        groups = components(links.unionByName(confirmed(rare, docs, length, percent)))
+    turn = 0
+    while not open_docs.isEmpty():
+        turn += 1
+        placed = in_places(in_orders(brief_signs(classes, open_docs), more_sequences(turn)))
+        known = links.count()
+        links = linked(neighbours(placed, least_agreement(percent, BRIEF)), links)
+        if links.count() == known:
+            break
+        groups = components(links)
+        open_docs = stored(unsettled(placed, groups))
     found = classes.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "digest", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
     return signs.select("doc_id", "digest", "n_shingles").join(found, ["digest", "n_shingles"], "left").select(
@@ -222,38 +261,31 @@ def unsettled(placed: DataFrame, groups: DataFrame) -> DataFrame:
     return members.join(several.where("low < high").select("prefix"), "prefix").select("doc_id", "component").distinct()
 
 
-def sharing_rare_shingles(open_docs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """All pairs from different groups that can be similar enough, by their rarest shingles.
+def more_sequences(turn: int) -> np.ndarray:
+    """Components in the order of chance, other ones in each turn."""
+    draw = np.random.default_rng(turn)
+    return np.array([draw.permutation(COMPONENTS)[:MORE_DEPTH] for _ in range(MORE_ORDERS)])
 
-    Sets of which the smaller has n shingles and that reach the threshold t
-    share at least 2tn / (1 + t) of them, and at least t of the larger set. So
-    one shared shingle is among the rarest ones that remain beside so many.
-    """
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def brief_signs(classes: DataFrame, open_docs: DataFrame) -> DataFrame:
+    """Documents of crowded regions with their groups, signatures, and a byte each of some components."""
+    def shorten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, component, text in batch[["doc_id", "component", "text"]].itertuples(index=False):
-                runs = shingles(text, length)
-                yield pd.DataFrame({"doc_id": doc_id, "component": component, "n": len(runs), "run": runs.view(np.int64)})
-
-    runs = stored(docs.select("doc_id", "text").join(open_docs, "doc_id").select("doc_id", "component", "text")
-                  .mapInPandas(cut, "doc_id long, component long, n long, run long"))
-    rarest = Window.partitionBy("doc_id").orderBy("spread", "run")
-    # A shingle of one document takes its place among the rarest, but joins nothing.
-    ranked = (runs.join(runs.groupBy("run").agg(F.count("*").alias("spread")), "run")
-              .withColumn("beside", F.col("n") - F.row_number().over(rarest) + 1).where("spread > 1"))
-    larger = stored(ranked.where(F.col("beside") >= F.ceil(F.col("n") * percent / 100)))
-    smaller = larger.where(F.col("beside") >= F.ceil(F.col("n") * (2 * percent) / (100 + percent)))
-    x, y = smaller.alias("x"), larger.alias("y")
-    return x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.component") != F.col("y.component"))
-                  & (F.struct("x.n", "x.doc_id") < F.struct("y.n", "y.doc_id"))
-                  & (F.col("x.n") * 100 >= F.col("y.n") * percent)).select(
-        F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+            yield batch.assign(brief=[np.frombuffer(m, np.uint32)[:BRIEF].astype(np.uint8).tobytes() for m in batch["marks"]])
 
+    return classes.select("doc_id", "marks").join(open_docs, "doc_id").select("doc_id", "component", "marks").mapInPandas(
+        shorten, "doc_id long, component long, marks binary, brief binary")
 
-def similar_marks(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose signatures agree as often as similar sets' do in all but one case of 100,000."""
+
+def least_agreement(percent: int, components: int) -> float:
+    """In how many components similar sets agree in all but one case of 100,000."""
     share = percent / 100
-    least = COMPONENTS * share - 4.3 * (COMPONENTS * share * (1 - share)) ** 0.5
+    return components * share - 4.3 * (components * share * (1 - share)) ** 0.5
+
+
+def similar_marks(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose signatures agree as often as those of similar sets do."""
+    least = least_agreement(percent, COMPONENTS)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
