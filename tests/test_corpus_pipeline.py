@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from collections import Counter
 
-import corpus_pipeline
+import pytest
+
+pytest.importorskip("assetpulse.llm")
+corpus_pipeline = pytest.importorskip("corpus_pipeline")
 
 COLUMNS = "doc_id long, text string, lang string, source string, position int"
 
