@@ -248,6 +248,7 @@ def test_warehouse_rerun_stores_identical_tables(spark, tmp_path):
     answers = {r["query_name"]: (r["status"], r["row_count"]) for r in
                warehouse.run_named_queries(spark, wh, "2025-03-31 00:00:00").collect()}
     assert answers["top_energy_assets"] == ("ok", 1) and len(answers) == 6
+    assert [r["asset_id"] for r in spark.table("answer_top_energy_assets").collect()] == ["A1"]
 
 
 def test_failing_question_is_reported_not_raised(spark, tmp_path):
