@@ -22,6 +22,16 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def packed(df: DataFrame, rows: int = 100_000) -> DataFrame:
+    """The stored rows of ``df`` in partitions of about so many.
+
+    A small table then lies in one partition, where Spark joins and groups it
+    without a shuffle. Large ones keep their partitions.
+    """
+    kept = stored(df)
+    return kept.coalesce(1 + kept.count() // rows)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, however often the body uses it."""
     return F.element_at(F.transform(F.array(value), body), 1)

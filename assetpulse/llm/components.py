@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assetpulse.llm.common import stored
+from assetpulse.llm.common import packed
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def components(edges: DataFrame) -> DataFrame:
     a node to its component; a node with many neighbours is only ever reduced
     to a minimum, never gathered.
     """
-    links = stored(edges.where("a <> b").select("a", "b").distinct())
+    links = packed(edges.where("a <> b").select("a", "b").distinct())
     total = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -27,7 +27,7 @@ def components(edges: DataFrame) -> DataFrame:
         below = large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         lowest = below.groupBy("a").agg(F.min("b").alias("least"))
         small = below.join(lowest, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        links = stored(small.where("a <> b").unionByName(lowest.select("a", F.col("least").alias("b"))).distinct())
+        links = packed(small.where("a <> b").unionByName(lowest.select("a", F.col("least").alias("b"))).distinct())
         now = tuple(links.agg(F.count("*"), F.sum("b"), F.sum("a")).first())
         if now == total:
             break

@@ -3,11 +3,13 @@
 Documents are sorted by their signatures in several orders, each starting with
 other components. Similar documents then stand close together in some order,
 and the length of the prefix they share says how similar they may be. Only
-neighbours with a common prefix are compared: where few documents share one,
-these are all that do; in a crowded region the sort itself goes deeper, and
-each document first meets those with the longest common prefix. Where that
-leaves a crowded region in several groups, its documents are sorted in many
-more orders, with longer prefixes, until a round of these joins no more groups.
+neighbours with a common prefix are compared. The first pass compares each
+document with the next one only, which has the longest common prefix, and so
+joins most groups of copies by few pairs. Regions that more than two documents
+share, and that are still in several groups, are then sorted again and compared
+over a wider reach. Where that leaves a crowded region in several groups, its
+documents are sorted in many more orders, with longer prefixes, until a round of
+these joins no more groups.
 
 Candidates are confirmed on the whole shingle sets. Documents with equal sets
 are represented by one of them from the start.
@@ -23,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetpulse.llm.common import stored
+from assetpulse.llm.common import packed, stored
 from assetpulse.llm.components import components
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -33,8 +35,10 @@ ORDERS, DEPTH = 20, 4
 COMPONENTS = ORDERS * DEPTH
 #: Neighbours on each side that a document is compared with in each order.
 REACH = 6
-#: Orders of one more round for crowded regions, the components that sort them, and those compared at once.
-MORE_ORDERS, MORE_DEPTH, BRIEF = 32, 16, 40
+#: Orders of one more round for crowded regions, and the components that sort them.
+MORE_ORDERS, MORE_DEPTH = 32, 16
+#: Shingles of earlier texts, 8 MB, that a task keeps at hand while it compares pairs.
+KEPT_SHINGLES = 1_000_000
 #: So many pairs of ids, 8 MB, are sent to all tasks; more are joined by shuffling.
 FEW_PAIRS = 500_000
 _random = np.random.default_rng(20)
@@ -127,8 +131,8 @@ def in_places(rows: DataFrame) -> DataFrame:
         "at", F.monotonically_increasing_id())
 
 
-def neighbours(placed: DataFrame, least: float = 0) -> DataFrame:
-    """Pairs of sorted neighbours that share a prefix, and how far it reaches.
+def neighbours(placed: DataFrame, reach: int, least: float = 0) -> DataFrame:
+    """Pairs of rows at most ``reach`` apart that share a prefix, and how far it goes.
 
     With ``least``, only those from different groups whose brief signatures
     agree in so many components.
@@ -136,7 +140,7 @@ def neighbours(placed: DataFrame, least: float = 0) -> DataFrame:
     The first rows of each partition, a handful, are also handed to those
     before it, so it makes no difference where the partitions end.
     """
-    heads = placed.where(F.col("at") % 2**33 < REACH).orderBy("at").toPandas()
+    heads = placed.where(F.col("at") % 2**33 < reach).orderBy("at").toPandas()
 
     def followed(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, bool]]:
         last = None
@@ -144,7 +148,7 @@ def neighbours(placed: DataFrame, least: float = 0) -> DataFrame:
             if len(batch):
                 last = batch["at"].iloc[-1]
                 yield batch, True
-        if last is not None and len(after := heads[heads["at"] > last].head(REACH)):
+        if last is not None and len(after := heads[heads["at"] > last].head(reach)):
             yield after, False
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -155,7 +159,7 @@ def neighbours(placed: DataFrame, least: float = 0) -> DataFrame:
             batch = batch if kept is None else pd.concat([kept, batch], ignore_index=True)
             prefix, ids = batch["prefix"].to_numpy(), batch["doc_id"].to_numpy()
             deeper = np.frombuffer(b"".join(batch["deeper"]), ">u2").reshape(len(batch), -1)
-            for step in range(1, min(REACH, len(batch) - 1) + 1):
+            for step in range(1, min(reach, len(batch) - 1) + 1):
                 first = np.flatnonzero(prefix[step:] == prefix[:-step])
                 first = first[(first + step >= fresh) & (own | (first < fresh))]
                 if least:  # look at the brief signatures here, before there are pairs
@@ -166,7 +170,7 @@ def neighbours(placed: DataFrame, least: float = 0) -> DataFrame:
                 shared = np.cumprod(deeper[first] == deeper[first + step], axis=1).sum(1)
                 a, b = ids[first], ids[first + step]
                 yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "depth": shared + DEPTH})
-            kept = batch.tail(REACH)
+            kept = batch.tail(reach)
 
     return placed.mapInPandas(scan, "a long, b long, depth int")
 
@@ -174,15 +178,25 @@ def neighbours(placed: DataFrame, least: float = 0) -> DataFrame:
 def confirmed(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known: dict[int, np.ndarray] = {}
+        held = 0
+
+        def runs_of(doc_id: int, text: str) -> np.ndarray:
+            nonlocal held
+            if doc_id not in known:
+                if held > KEPT_SHINGLES:
+                    known.clear()
+                    held = 0
+                known[doc_id] = shingles(text, length)
+                held += len(known[doc_id])
+            return known[doc_id]
+
         for batch in batches:
             same = []
-            known: dict[int, np.ndarray] = {}
             for a, b, left, right in batch[["a", "b", "left", "right"]].itertuples(index=False):
-                if b not in known:  # rows come in the order of b
-                    known = {b: shingles(right, length)}
-                one = shingles(left, length)
-                shared = len(np.intersect1d(one, known[b], assume_unique=True))
-                same.append(100 * shared >= percent * (len(one) + len(known[b]) - shared))
+                one, other = runs_of(a, left), runs_of(b, right)
+                shared = len(np.intersect1d(one, other, assume_unique=True))
+                same.append(100 * shared >= percent * (len(one) + len(other) - shared))
             yield batch.loc[same, ["a", "b"]]
 
     pairs = stored(pairs.select("a", "b"))
@@ -208,39 +222,27 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     one of many more orders.
     """
     signs = stored(signed(docs, length))
-    classes = signs.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(
-        F.min("doc_id").alias("doc_id"), F.first("marks").alias("marks"))
-    classes = stored(classes)
-    shifts = DEPTH * np.arange(ORDERS)[:, None] + np.arange(DEPTH + 8)
-    placed = in_places(in_orders(classes.select("doc_id", "marks"), shifts % COMPONENTS))
-
-    def linked(pairs: DataFrame, links: DataFrame | None) -> DataFrame:
-        """Add what is similar enough among pairs of neighbours to the links."""
-        candidates = stored(pairs.groupBy("a", "b").agg(
-            F.count("*").alias("orders"), F.max("depth").alias("depth")).where("a <> b"))
-        # First each document's likeliest match: in a group of copies these already join most.
-        likeliest = candidates.groupBy("b").agg(F.max_by("a", F.struct("orders", "depth", "a")).alias("a"))
-        found = stored(confirmed(likeliest, docs, length, percent))
-        links = found if links is None else links.unionByName(found)
-        groups = components(links)
-        of = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
-        apart = (candidates.join(likeliest, ["a", "b"], "left_anti").join(of("a"), "a", "left").join(of("b"), "b", "left")
-                 .where("coalesce(group_a, a) <> coalesce(group_b, b)"))
-        return stored(links.unionByName(confirmed(similar_marks(apart, classes, percent), docs, length, percent)))
-
-    links = linked(neighbours(placed), None)
-    groups = components(links)
-    open_docs = stored(unsettled(placed, groups))
-    turn = 0
+    classes = stored(signs.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(
+        F.min("doc_id").alias("doc_id"), F.first("marks").alias("marks")))
+    shifts = (DEPTH * np.arange(ORDERS)[:, None] + np.arange(DEPTH + 8)) % COMPONENTS
+    placed = in_places(in_orders(classes.select("doc_id", "marks"), shifts))
+    groups = first_groups(neighbours(placed, 1), docs, classes, length, percent)
+    open_docs = packed(unsettled(placed, groups, 1))
+    tried, turn = None, 0
     while not open_docs.isEmpty():
-        turn += 1
-        placed = in_places(in_orders(brief_signs(classes, open_docs), more_sequences(turn)))
-        known = links.count()
-        links = linked(neighbours(placed, least_agreement(percent, BRIEF)), links)
-        if links.count() == known:
+        # The wider reach goes over the same orders first, so small regions are compared in full.
+        placed = in_places(in_orders(brief_signs(classes, open_docs), more_sequences(turn) if turn else shifts))
+        pairs = neighbours(placed, REACH, least_agreement(percent, COMPONENTS)).select("a", "b").distinct()
+        # A pair that was compared in an earlier round is not compared again.
+        pairs = packed(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
+        more = packed(confirmed(pairs, docs, length, percent))
+        if not more.isEmpty():
+            groups = components(more.unionByName(as_links(groups)))
+        elif turn:
             break
-        groups = components(links)
-        open_docs = stored(unsettled(placed, groups))
+        tried = pairs if tried is None else packed(tried.unionByName(pairs))
+        open_docs = packed(unsettled(placed, groups, REACH))
+        turn += 1
     found = classes.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "digest", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
     return signs.select("doc_id", "digest", "n_shingles").join(found, ["digest", "n_shingles"], "left").select(
@@ -248,12 +250,31 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
         (F.coalesce("component_id", "doc_id") == F.col("doc_id")).alias("kept"))
 
 
-def unsettled(placed: DataFrame, groups: DataFrame) -> DataFrame:
+def as_links(groups: DataFrame) -> DataFrame:
+    """Links that hold each group together: from its smallest id to every member."""
+    return groups.select(F.col("component").alias("a"), F.col("node").alias("b"))
+
+
+def first_groups(pairs: DataFrame, docs: DataFrame, classes: DataFrame, length: int, percent: int) -> DataFrame:
+    """The groups that links among the given pairs form, one row per member."""
+    candidates = stored(pairs.groupBy("a", "b").agg(
+        F.count("*").alias("orders"), F.max("depth").alias("depth")).where("a <> b"))
+    # First each document's likeliest match: in a group of copies these already join most.
+    likeliest = stored(candidates.groupBy("b").agg(F.max_by("a", F.struct("orders", "depth", "a")).alias("a")))
+    groups = components(confirmed(likeliest, docs, length, percent))
+    of = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
+    apart = (candidates.join(likeliest, ["a", "b"], "left_anti").join(of("a"), "a", "left").join(of("b"), "b", "left")
+             .where("coalesce(group_a, a) <> coalesce(group_b, b)"))
+    rest = packed(confirmed(similar_marks(apart, classes, percent), docs, length, percent))
+    return groups if rest.isEmpty() else components(rest.unionByName(as_links(groups)))
+
+
+def unsettled(placed: DataFrame, groups: DataFrame, reach: int) -> DataFrame:
     """Documents, with their groups, of prefixes that not all neighbours were compared for.
 
     Where all documents with a prefix are in one group, there is nothing left to find.
     """
-    crowded = placed.groupBy("prefix").agg(F.count("*").alias("n")).where(F.col("n") > REACH + 1).select("prefix")
+    crowded = placed.groupBy("prefix").agg(F.count("*").alias("n")).where(F.col("n") > reach + 1).select("prefix")
     members = (placed.select("prefix", "doc_id").join(crowded, "prefix")
                .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                .select("prefix", "doc_id", F.coalesce("component", "doc_id").alias("component")))
@@ -268,10 +289,10 @@ def more_sequences(turn: int) -> np.ndarray:
 
 
 def brief_signs(classes: DataFrame, open_docs: DataFrame) -> DataFrame:
-    """Documents of crowded regions with their groups, signatures, and a byte each of some components."""
+    """Documents of crowded regions with their groups, signatures, and a byte of each component."""
     def shorten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(brief=[np.frombuffer(m, np.uint32)[:BRIEF].astype(np.uint8).tobytes() for m in batch["marks"]])
+            yield batch.assign(brief=[np.frombuffer(m, np.uint32).astype(np.uint8).tobytes() for m in batch["marks"]])
 
     return classes.select("doc_id", "marks").join(open_docs, "doc_id").select("doc_id", "component", "marks").mapInPandas(
         shorten, "doc_id long, component long, marks binary, brief binary")
