@@ -1,10 +1,11 @@
 """Allow and block rules for urls, found by a sorted sweep.
 
-A rule names a host and the start of a path. It fits that host and all of its
-subdomains. For a given host the urls that start with a rule's path form an
-interval of the sorted order, and rules nest as their intervals do. A sweep
-over urls and rules in that order therefore meets, just before each url, the
-rule whose stack of enclosing rules holds the longest that fits.
+A rule names a host and the start of a path, and fits that host and all of its
+subdomains. Written from its last label on (``com.example.www.``), a host that a
+rule fits starts with the rule's host, so each rule covers an interval of the
+sorted keys. Such intervals nest or lie apart; they never overlap in part. A
+sweep over urls and rules in that order therefore finds all rules for a url's
+host on the stack that the last rule before it has opened.
 """
 
 from __future__ import annotations
@@ -30,6 +31,11 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def host_key(host: Column) -> Column:
+    """The labels of a host from the last to the first, each with a dot after it."""
+    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
+
+
 def enclosing_hosts(host: Column) -> Column:
     """The host, its parent domain and so on up to the last label."""
     labels = F.split(host, r"\.")
@@ -38,53 +44,45 @@ def enclosing_hosts(host: Column) -> Column:
 
 
 def with_stacks(rules: DataFrame) -> DataFrame:
-    """Give each rule the stack of rules that enclose it, itself last.
+    """One row per host that has rules: its key, and all rules for it and the domains around it.
 
     ``rules`` has host, path and verdict. Of rules with the same host and path
-    a block outweighs an allow. A stack is no longer than its rule's path.
+    a block outweighs an allow.
     """
-    rules = (rules.groupBy("host", "path").agg(F.max("verdict").alias("verdict")))
-    starts = rules.select("host", "path", F.explode(F.transform(
-        F.sequence(F.lit(0), F.char_length("path")),
-        lambda n: F.substring(F.col("path"), F.lit(1), n))).alias("start"))
-    outer = rules.select("host", F.col("path").alias("start"), "verdict")
-    return (starts.join(outer, ["host", "start"]).groupBy("host", "path").agg(F.array_sort(F.collect_list(
-        F.struct(F.char_length("start").alias("n"), F.col("start").alias("path"), "verdict"))).alias("stack")))
+    rules = rules.groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
+    around = rules.select("host").distinct().select(
+        host_key(F.col("host")).alias("key"), F.explode(enclosing_hosts(F.col("host"))).alias("host"))
+    return around.join(rules, "host").groupBy("key").agg(F.collect_list(F.struct(
+        (F.char_length("host") + F.char_length("path")).alias("length"), F.char_length("host").alias("host_length"),
+        F.concat("host", "path").alias("rule"), "verdict", host_key(F.col("host")).alias("key"), "path")).alias("stack"))
 
 
-def judge(pages: DataFrame, rules: DataFrame, default: str = "allow", lanes: int = 64) -> DataFrame:
+def judge(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """Return page_id, host, path, rule and verdict of every page.
 
     ``pages`` needs page_id and url, ``rules`` host, path and verdict. The
     longest fitting rule decides; of equally long ones that of the longer host.
     Without one, ``rule`` is null and ``default`` holds. A url that is null or
     has no ``://`` has an empty host and path and fits no rule. Repeated rows
-    are returned as often as they come.
+    are returned as often as they come, and page ids may be null.
 
-    A url is swept once for each domain that encloses its host. Domains such as
-    ``com`` hold most urls, so each domain's urls are dealt over ``lanes``
-    separate sweeps, and the rules are put into each of them.
+    Urls are dealt over as many sweeps as the session has shuffle partitions,
+    by a hash of url and id, so no host gathers in one task. The rules, few
+    beside the urls, go into each sweep.
     """
-    urls = pages.select("page_id", "url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    points = urls.withColumn("_domains", enclosing_hosts(F.col("host"))).select(
-        "page_id", "url", "host", "path", F.size("_domains").alias("_n"),
-        F.explode("_domains").alias("domain"), F.pmod(F.xxhash64("url", "page_id"), F.lit(lanes)).alias("lane"),
-        F.lit(1).alias("kind"), F.lit(None).alias("stack"))
+    sweeps = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    urls = pages.select(
+        "page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"),
+        F.pmod(F.xxhash64("url", "page_id"), F.lit(sweeps)).alias("sweep"), F.lit(1).alias("kind"))
     opened = with_stacks(rules).select(
-        F.lit(None).alias("page_id"), F.lit(None).alias("url"), F.lit(None).alias("host"), "path",
-        F.lit(0).alias("_n"), F.col("host").alias("domain"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1).cast("long"))).alias("lane"), F.lit(0).alias("kind"), "stack")
-    sweep = Window.partitionBy("domain", "lane").orderBy("path", "kind")
-    fitting = F.filter(F.last("stack", ignorenulls=True).over(sweep), lambda r: F.startswith(F.col("path"), r["path"]))
-    met = opened.unionByName(points).withColumn("_fit", F.try_element_at(fitting, F.lit(-1))).where("kind = 1")
-    named = F.when(F.col("_fit").isNotNull(), F.struct(
-        (F.char_length("domain") + F.col("_fit.n")).alias("length"), F.char_length("domain").alias("host_length"),
-        F.concat("domain", "_fit.path").alias("rule"), F.col("_fit.verdict").alias("verdict")))
-    best = met.groupBy("page_id", "url", "host").agg(
-        F.first("path").alias("path"), F.max(named).alias("_best"), (F.count("*") / F.first("_n")).cast("int").alias("_rows"))
-    return (best.withColumn("_row", F.explode(F.sequence(F.lit(1), F.col("_rows"))))
-            .select("page_id", "host", "path", F.col("_best.rule").alias("rule"),
-                    F.coalesce("_best.verdict", F.lit(default)).alias("verdict")))
+        "key", "stack", F.lit(0).alias("kind"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(sweeps - 1).cast("long"))).alias("sweep"))
+    in_order = Window.partitionBy("sweep").orderBy("key", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    met = (urls.withColumn("key", host_key(F.col("host"))).unionByName(opened, allowMissingColumns=True)
+           .withColumn("stack", F.last("stack", ignorenulls=True).over(in_order)).where("kind = 1"))
+    best = F.array_max(F.filter("stack", lambda r: F.startswith(F.col("key"), r["key"]) & F.startswith(F.col("path"), r["path"])))
+    return met.withColumn("best", best).select(
+        "page_id", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
 
 
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -145,10 +146,25 @@ def test_url_rules_match_a_plain_search(spark):
             f"{draw.choice(['', '/', '/en/', '/en/ab?q', '/fr/#x', '/es'])}" for _ in range(200)] + [None, "", "no scheme", "a://"]
     found = url_rules.judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"),
                             spark.createDataFrame(rules, "host string, path string, verdict string")).collect()
-    assert len(found) == len(urls)
+    assert sorted(r["page_id"] for r in found) == list(range(len(urls)))
     for r in found:
-        fits = [(len(h + p), len(h), h + p) for h, p, _ in rules if (r["host"] == h or r["host"].endswith("." + h)) and r["path"].startswith(p)]
-        assert r["rule"] == (max(fits)[2] if fits else None)
+        host, path = "", ""
+        if "://" in (urls[r["page_id"]] or ""):
+            rest = re.split(r"[?#]", urls[r["page_id"]].split("://", 1)[1])[0]
+            host, slash, path = rest.partition("/")
+            host, path = host.lower(), slash + path
+        fits = [(len(h + p), len(h), h + p, v) for h, p, v in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
+        *_, rule, verdict = max(fits, default=(None, "allow"))
+        assert (r["host"], r["path"], r["rule"], r["verdict"]) == (host, path, rule, verdict)
+
+
+def test_url_rules_keep_repeated_and_null_pages(spark):
+    rules = spark.createDataFrame(url_rules.RULES, "host string, path string, verdict string")
+    pages = spark.createDataFrame([(None, "a://x.net/es/1", 5)] * 2 + [(1, None, 5)], "page_id long, url string, key int")
+    found = sorted(map(tuple, url_rules.judge(pages, rules).collect()), key=str)
+    assert found == [(1, "", "", None, "allow"), *[(None, "x.net", "/es/1", "net/es/", "block")] * 2]
+    assert url_rules.judge(pages.limit(0), rules).count() == 0
+    assert url_rules.judge(pages, rules.limit(0)).where("rule is null").count() == 3
 
 
 def test_main_text_of_a_page(spark):
