@@ -10,7 +10,6 @@ the table of last tokens gives the ids.
 
 from __future__ import annotations
 
-import hashlib
 import heapq
 import os
 import re
@@ -18,16 +17,20 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: The sign for a space, which only starts tokens or fills them.
 SPACE = "▁"
 #: Words and pairs of tokens kept ready in a task; a full store starts afresh.
-KNOWN_WORDS = 600_000
-KNOWN_PAIRS = 1_500_000
+KNOWN_WORDS = 100_000
+KNOWN_PAIRS = 500_000
 LONG_WORD = 64
+#: Texts whose ids are handed back together.
+TEXTS_AT_ONCE = 500
 NEVER = float("inf")
 
 
@@ -209,31 +212,39 @@ def coder(model: bytes) -> PieceCoder:
 
 
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
-    """Encode every whole text and decode it again.
+    """Encode every whole text and decode its ids again.
 
     ``docs`` needs doc_id and text; a null text counts as empty and has no
-    tokens. Returns doc_id, n_tokens, ids_sha256 (of the decimal ids joined by
-    commas) and decoded_sha256. The vocabulary goes to the tasks by broadcast;
-    it is as large as the model file.
+    tokens. Returns doc_id, n_tokens, ids (all token ids in order) and decoded,
+    the text that these ids stand for. The vocabulary goes to the tasks by
+    broadcast; it is as large as the model file.
     """
     with open(model_file, "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = coder(model.value)
-        digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids, decoded = pieces.round_trip(text or "")
-                rows.append((doc_id, ids.count(",") + 1 if ids else 0, digest(ids), digest(decoded)))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.iloc[start:start + TEXTS_AT_ONCE]
+                both = [pieces.round_trip(text or "") for text in part["text"]]
+                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(),
+                                    "ids": [np.fromstring(ids, np.int32, sep=",") for ids, _ in both],
+                                    "decoded": [decoded for _, decoded in both]})
 
-    return docs.select("doc_id", "text").mapInPandas(
-        encoded, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+        encoded, "doc_id string, ids array<int>, decoded string").select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
+
+
+def with_digests(encoded: DataFrame) -> DataFrame:
+    """Add the SHA-256 of the decimal ids joined by commas, and of the decoded text."""
+    return encoded.withColumns({"ids_sha256": F.sha2(F.array_join("ids", ",").cast("binary"), 256),
+                                "decoded_sha256": F.sha2(F.col("decoded").cast("binary"), 256)})
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of all documents with the 32k vocabulary in TOKENIZER_DIR."""
-    return encode_documents(spark.read.parquet(f"{folder}/documents.parquet"),
-                            os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = encode_documents(spark.read.parquet(f"{folder}/documents.parquet"),
+                               os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return with_digests(encoded).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from assetpulse.llm.curriculum import mix, reading_order
 from assetpulse.llm.near_duplicates import near_duplicates
-from assetpulse.llm.pieces import encode_documents
+from assetpulse.llm.pieces import encode_documents, with_digests
 from assetpulse.llm.toxicity import without_toxic
 from assetpulse.session import new_work_dir
 
@@ -50,8 +50,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token counts and digests with the vocabulary in TOKENIZER_DIR."""
-    return encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """Token ids with the vocabulary in TOKENIZER_DIR, the texts they decode to, and digests of both."""
+    return with_digests(encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
 
 
 STAGES = [
