@@ -112,3 +112,11 @@ def test_stream_repeats_count_only_within_an_hour_of_arrival(spark):
     # 2 arrives exactly an hour after 1; 3 comes 61 minutes after 2; 5, 6, 7 each follow the
     # previous copy within the hour, so they repeat however far they are from 4.
     assert kept == [1, 3, 4]
+
+
+def test_readings_are_remembered_by_digests_of_one_length(spark, landing):
+    ids = registered_ids(assets_bronze(read_feed(spark, landing, "asset_registry")))
+    store = tempfile.mkdtemp(prefix="stream-state-", dir="/tmp")
+    streams.run_telemetry_silver(spark, streams.feed_source(landing, "telemetry_raw"), ids, store)
+    lengths = spark.read.parquet(f"{store}/state/seen_telemetry").select(F.octet_length("_k")).distinct().collect()
+    assert [r[0] for r in lengths] == [32]
