@@ -23,6 +23,8 @@ PARAGRAPH = r"[^\n.!?]{1,40}"
 CHECK = 0xFFFFFF
 #: Cells in each of a table's three parts, tried in this order.
 SIZES = (8, 27, 81, 243)
+#: Cells of a run, by the size of the table.
+RUNS = {8: 8, 27: 9, 81: 9, 243: 27}
 ROUNDS = 16
 
 
@@ -38,23 +40,31 @@ def paragraph_digests(text: Column) -> Column:
     return F.transform(F.sort_array(F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))), checked)
 
 
-def cells_of(digest: Column, size: int) -> Column:
-    """The digest with its place in each of the three parts of a table."""
-    at = lambda part: (F.pmod(F.xxhash64(digest, F.lit(size + part)), F.lit(size)) + part * size).cast("int")
-    return F.struct(digest.alias("digest"), at(0).alias("a"), at(1).alias("b"), at(2).alias("c"))
+def folded(cells: Column, digests: Column, size: int) -> Column:
+    """XOR every digest into a cell of each of the three parts; doing so twice removes it.
 
+    Digests are first dealt to runs of cells, so each is held against the cells
+    of three runs, not against all.
+    """
+    width = RUNS[size]
+
+    def one_part(part: int) -> Column:
+        at = lambda d: F.pmod(F.xxhash64(d, F.lit(size + part)), F.lit(size)).cast("int")
+        placed = F.transform(digests, lambda d: F.struct(
+            d.alias("digest"), F.floor(at(d) / width).cast("int").alias("run"), (at(d) % width).alias("at")))
+        return let(placed, lambda all_of_part: F.flatten(F.transform(
+            F.sequence(F.lit(0), F.lit(size // width - 1)), lambda run: let(
+                F.filter(all_of_part, lambda d: d["run"] == run),
+                lambda near: F.transform(
+                    F.slice(cells, run * width + (part * size + 1), F.lit(width)), lambda cell, i: F.aggregate(
+                        near, cell, lambda acc, d: F.when(d["at"] == i, acc.bitwiseXOR(d["digest"])).otherwise(acc)))))))
 
-def folded(cells: Column, placed: Column) -> Column:
-    """XOR every placed digest into its three cells; doing so twice removes it."""
-    return F.transform(cells, lambda cell, i: F.aggregate(
-        placed, cell, lambda acc, d: F.when((d["a"] == i) | (d["b"] == i) | (d["c"] == i),
-                                            acc.bitwiseXOR(d["digest"])).otherwise(acc)))
+    return F.concat(*(one_part(part) for part in range(3)))
 
 
 def sketch(digests: Column, size: int) -> Column:
     """The table of all digests, with three times ``size`` cells."""
-    return let(F.transform(digests, lambda d: cells_of(d, size)),
-               lambda placed: folded(F.array_repeat(F.lit(0).cast("long"), 3 * size), placed))
+    return folded(F.array_repeat(F.lit(0).cast("long"), 3 * size), digests, size)
 
 
 def subtracted(left: Column, right: Column) -> Column:
@@ -65,14 +75,15 @@ def peeled(difference: Column, size: int) -> Column:
     """The digests left in a subtracted table, or null if peeling gets stuck."""
     def alone(cell: Column, i: Column) -> Column:
         part = F.floor(i / size)
-        return ((cell != 0) & (checked(cell) == cell)
+        check = cell.bitwiseXOR(F.xxhash64(cell.bitwiseAND(F.lit(~CHECK)))).bitwiseAND(F.lit(CHECK))
+        return ((cell != 0) & (check == 0)
                 & (F.pmod(F.xxhash64(cell, (part + size).cast("int")), F.lit(size)) + part * size == i))
 
     def next_round(state: Column, _: Column) -> Column:
-        found = F.transform(F.array_distinct(F.filter(state["cells"], alone)), lambda d: cells_of(d, size))
+        found = F.array_distinct(F.filter(state["cells"], alone))
         return F.when(state["going"], let(found, lambda new: F.struct(
-            folded(state["cells"], new).alias("cells"),
-            F.concat(state["found"], F.transform(new, lambda d: d["digest"])).alias("found"),
+            F.when(F.size(new) > 0, folded(state["cells"], new, size)).otherwise(state["cells"]).alias("cells"),
+            F.concat(state["found"], new).alias("found"),
             (F.size(new) > 0).alias("going")))).otherwise(state)
 
     start = F.struct(difference.alias("cells"), F.array().cast("array<bigint>").alias("found"), F.lit(True).alias("going"))
@@ -91,7 +102,8 @@ def differing_digests(left: Column, right: Column, sizes: tuple[int, ...] = SIZE
     Tables of each size are tried until one peels. Differences too large for
     the largest are taken from the arrays themselves.
     """
-    tries = [peeled(subtracted(sketch(left, n), sketch(right, n)), n) for n in sizes]
+    # Folding both into one table is the same as subtracting two.
+    tries = [peeled(sketch(F.concat(left, right), n), n) for n in sizes]
     return F.coalesce(*tries, exclusive(left, right))
 
 
@@ -126,10 +138,9 @@ def compare_versions(versions: DataFrame) -> DataFrame:
     ``versions`` needs doc_id, text, edited_text and next_text (another text to
     compare with). Returns doc_id, n_chars, edited_sha256, fingerprint,
     edited_fingerprint, near_edited and near_next. A fingerprint is the smallest
-    table of all digests of a text. Differences too large to peel from two
-    fingerprints are taken from the digests, which are at hand here. Null texts
-    count as empty; two empty texts have the likeness 1, an empty and another
-    text 0.
+    table of all digests of a text. Where the difference of two fingerprints does
+    not peel, larger tables are tried. Null texts count as empty; two empty texts
+    have the likeness 1, an empty and another text 0.
     """
     text, edited = (F.coalesce(c, F.lit("")) for c in ("text", "edited_text"))
     names, size = ("text", "edited_text", "next_text"), SIZES[0]
@@ -142,7 +153,7 @@ def compare_versions(versions: DataFrame) -> DataFrame:
         "*", once(lambda c: sketch(F.col(f"d.{c}"), size)).alias("t"))
     near = lambda other: likeness(F.col("d.text"), F.col(f"d.{other}"), F.coalesce(
         peeled(subtracted(F.col("t.text"), F.col(f"t.{other}")), size),
-        exclusive(F.col("d.text"), F.col(f"d.{other}"))))
+        differing_digests(F.col("d.text"), F.col(f"d.{other}"), SIZES[1:])))
     return tables.select(
         "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("t.text")).alias("fingerprint"),
         fingerprint(F.col("t.edited_text")).alias("edited_fingerprint"),

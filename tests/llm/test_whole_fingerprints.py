@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from assetpulse.llm import fingerprints
 
@@ -18,3 +19,14 @@ def test_any_single_edit_of_a_long_text_shows(spark):
     for r in edited:
         assert r["near_edited"] == pytest.approx(299 / 301) and r["near_next"] == pytest.approx(100 / 300)
     assert (empty["near_edited"], empty["near_next"]) == (1, 0)
+
+
+def test_larger_tables_settle_what_the_smallest_cannot(spark, monkeypatch):
+    # Without the comparison of whole arrays, only a table that peels gives the right likeness.
+    monkeypatch.setattr(fingerprints, "exclusive", lambda left, right: F.array().cast("array<bigint>"))
+    lines = [f"Line number {i}" for i in range(300)]
+    rows = [(n, "\n".join(lines), "\n".join(lines[n:]), "\n".join(lines[:300 - n])) for n in (5, 40, 120, 280)]
+    found = fingerprints.compare_versions(spark.createDataFrame(
+        rows, "doc_id long, text string, edited_text string, next_text string")).collect()
+    assert {r["doc_id"]: r["near_edited"] for r in found} == {n: (300 - n) / 300 for n, *_ in rows}
+    assert {r["doc_id"]: r["near_next"] for r in found} == {n: (300 - n) / 300 for n, *_ in rows}
