@@ -87,6 +87,11 @@ def compare_text(key: Column) -> Column:
     return F.to_json(key)
 
 
+def compare_digest(key: Column) -> Column:
+    """16 bytes that stand for a comparison key where rows are only counted or matched."""
+    return F.unhex(F.md5(compare_text(key)))
+
+
 def parse_readings(tb: DataFrame) -> DataFrame:
     """Telemetry bronze with parsed time and measure values alongside the text."""
     return R.computed_once(tb, [

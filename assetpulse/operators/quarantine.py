@@ -1,9 +1,10 @@
 """Quarantine: every landed reading or event that cleaning rejects, with all reasons.
 
-Per feed, silver rows + quarantined rows + duplicate rows = landed rows. The
-first row of each group of equal rows is found with a map-side combined
-aggregate, and rows are matched back by their unique ``ingest_seq``, so no
-join ever keys on a possibly hot asset id or a large group of copies.
+Per feed, silver rows + quarantined rows + duplicate rows = landed rows. Equal
+rows are rejected for the same reasons, so repeats are looked for among the
+rejected rows only. The first row of each group is found with a map-side
+combined aggregate, and rows are matched back by their unique ``ingest_seq``,
+so that join never keys on a large group of copies.
 """
 
 from __future__ import annotations
@@ -12,14 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assetpulse.functions import rules as R
-from assetpulse.operators.cleaning import event_compare_key, telemetry_compare_key
+from assetpulse.operators.cleaning import compare_digest, event_compare_key, telemetry_compare_key
 from assetpulse.sources.json_feed import record_findings
 from assetpulse.sources.reading_files import file_records
 
 
 def _firsts(df: DataFrame, key: Column) -> DataFrame:
     """Rows that are the first (lowest ``ingest_seq``) of their group of equals."""
-    first_seqs = df.groupBy(key.alias("_k")).agg(F.min("ingest_seq").alias("_first"))
+    first_seqs = df.groupBy(compare_digest(key).alias("_k")).agg(F.min("ingest_seq").alias("_first"))
     return df.join(first_seqs, df["ingest_seq"] == first_seqs["_first"], "left_semi")
 
 
@@ -34,7 +35,7 @@ def _reasons(checks: list[tuple[str, Column]]) -> Column:
 
 def telemetry_rejects(telemetry_b: DataFrame, ids: DataFrame) -> DataFrame:
     """Non-duplicate readings that silver drops: full landed values plus ``reasons``."""
-    rows = _with_registered_flag(_firsts(telemetry_b, telemetry_compare_key(telemetry_b)), ids)
+    rows = _with_registered_flag(telemetry_b, ids)
     temp = R.number_value("temperature")
     power = R.number_value("power_consumption")
     reasons = _reasons([
@@ -45,17 +46,19 @@ def telemetry_rejects(telemetry_b: DataFrame, ids: DataFrame) -> DataFrame:
         ("power_missing", power.isNull()),
         ("power_out_of_range", R.out_of_range(power, R.POWER_RANGE)),
     ])
-    return rows.withColumn("reasons", reasons).drop("_reg").where(F.size("reasons") > 0)
+    rejected = R.computed_once(rows, [reasons.alias("reasons")]).drop("_reg").where(F.size("reasons") > 0)
+    return _firsts(rejected, telemetry_compare_key(rejected))
 
 
 def event_rejects(events_b: DataFrame, ids: DataFrame) -> DataFrame:
     """Non-duplicate events that silver drops: full landed values plus ``reasons``."""
-    rows = _with_registered_flag(_firsts(events_b, event_compare_key()), ids)
+    rows = _with_registered_flag(events_b, ids)
     reasons = _reasons([
         ("unknown_asset", F.col("_reg").isNull()),
         ("invalid_timestamp", ~R.is_valid_time("timestamp")),
     ])
-    return rows.withColumn("reasons", reasons).drop("_reg").where(F.size("reasons") > 0)
+    rejected = R.computed_once(rows, [reasons.alias("reasons")]).drop("_reg").where(F.size("reasons") > 0)
+    return _firsts(rejected, event_compare_key())
 
 
 def quarantine_rows(telemetry_b: DataFrame, events_b: DataFrame, ids: DataFrame) -> DataFrame:
