@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assetpulse.functions import rules as R
-from assetpulse.operators.cleaning import event_compare_key, telemetry_compare_key
+from assetpulse.operators.cleaning import compare_digest, event_compare_key, telemetry_compare_key
 from assetpulse.sources.feeds import ASSET_PAYLOAD, EVENT_PAYLOAD, TELEMETRY_PAYLOAD
 
 SAMPLE_SIZE = 5
@@ -58,7 +58,7 @@ def _repeats(df: DataFrame, key: Column) -> DataFrame:
     once are joined back, so the join's build side is the (usually small) set
     of repeated keys.
     """
-    keyed = df.withColumn("_k", key)
+    keyed = df.withColumn("_k", compare_digest(key))
     repeated = (
         keyed.groupBy("_k")
         .agg(F.min("ingest_seq").alias("first_seq"), F.count(F.lit(1)).alias("_n"))
@@ -194,7 +194,7 @@ def _long(feed: str, row: DataFrame, metrics: list[str]) -> DataFrame:
 
 def _duplicate_count(df: DataFrame, key: Column) -> DataFrame:
     """Rows beyond the first per key: rows minus distinct keys, in one aggregate."""
-    return df.groupBy(key.alias("_k")).agg(F.count(F.lit(1)).alias("_n")).agg(
+    return df.groupBy(compare_digest(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n")).agg(
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("duplicates"))
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from assetpulse.operators import quarantine
+from assetpulse.operators import audit, quarantine
+from assetpulse.operators.cleaning import compare_digest, telemetry_compare_key
 from assetpulse.plans.landing import Landing
 
 from .landing import asset, build, reading
@@ -23,3 +24,15 @@ def test_repeats_are_looked_for_among_rejected_readings_only(spark):
         3: ["temperature_out_of_range"], 5: ["unknown_asset"], 6: ["invalid_timestamp", "power_missing"]}
     # Both sides of the search for first rows, the rows and their groups, leave clean readings out.
     assert plan_of(rejects).count("(size(reasons") == 2
+
+
+def test_equal_readings_are_matched_by_a_short_digest(spark):
+    rows = [reading(1, AT, "A1", humidity="40"), reading(2, AT, "A1", humidity="40.0"), reading(3, AT, "A1", humidity="x"),
+            reading(4, AT, "A1", humidity="-0"), reading(5, AT, "A1", humidity="0"), reading(6, AT, "A1", humidity=None)]
+    telemetry = Landing(spark, build(spark, [asset(1, "A1")], rows)).telemetry_bronze
+    digests = [r[0] for r in telemetry.orderBy("ingest_seq").select(compare_digest(telemetry_compare_key(telemetry))).collect()]
+    assert {len(d) for d in digests} == {16}
+    assert digests[0] == digests[1] and digests[3] == digests[4] and len(set(digests)) == 4
+    repeats = audit.duplicate_telemetry_rows(telemetry)
+    assert sorted(map(tuple, repeats.collect())) == [(2, 1), (5, 4)]
+    assert "md5" in plan_of(repeats)
