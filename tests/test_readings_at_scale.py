@@ -5,6 +5,7 @@ from __future__ import annotations
 from assetpulse.operators import audit, quarantine
 from assetpulse.operators.cleaning import compare_digest, telemetry_compare_key
 from assetpulse.plans.landing import Landing
+from assetpulse.session import configure
 
 from .landing import asset, build, reading
 
@@ -36,3 +37,11 @@ def test_equal_readings_are_matched_by_a_short_digest(spark):
     repeats = audit.duplicate_telemetry_rows(telemetry)
     assert sorted(map(tuple, repeats.collect())) == [(2, 1), (5, 4)]
     assert "md5" in plan_of(repeats)
+
+
+def test_a_task_takes_a_small_part_of_a_file_unless_a_size_is_set(spark):
+    size = "spark.sql.files.maxPartitionBytes"
+    other = spark.newSession()
+    assert configure(other).conf.get(size) == "16m"
+    other.conf.set(size, "1m")
+    assert configure(other).conf.get(size) == "1m"
