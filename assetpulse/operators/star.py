@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assetpulse.functions.rules import TIME_FORMAT
-from assetpulse.session import shared_root
+from assetpulse.sources.store import stored_once
 
 S, D, L, I, TS = T.StringType(), T.DoubleType(), T.LongType(), T.IntegerType(), T.TimestampType()
 
@@ -125,12 +125,11 @@ def number_rows(df: DataFrame, order_col: str, out: str, rows_per_bucket: int =
     ``order_col`` is unique, a bucket of width ``w`` holds at most ``w`` rows.
 
     The input is read three times (bounds, bucket counts, rows), so unless it
-    is ``stored`` already it is checkpointed once to the shared checkpoint
-    folder instead of being recomputed from its sources for each read.
+    is ``stored`` already it is stored once below the shared checkpoint folder
+    instead of being recomputed from its sources for each read.
     """
     if not stored:
-        shared_root(df.sparkSession)
-        df = df.checkpoint()
+        df = stored_once(df, "numbered")
     span = F.col("_hi") - F.col("_lo") + F.lit(1)
     bounds = df.agg(F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi")).select(
         "_lo", F.greatest(F.lit(rows_per_bucket).cast("long"),

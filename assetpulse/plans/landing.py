@@ -12,8 +12,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from assetpulse.operators import cleaning, gold, star
-from assetpulse.session import shared_root
 from assetpulse.sources import feeds as fd
+from assetpulse.sources.store import stored_once
 
 
 class Landing:
@@ -59,9 +59,8 @@ class Landing:
         the raw feeds are parsed and deduplicated once instead of per table.
         """
         if not hasattr(self, "_checkpointed"):
-            shared_root(self.spark)
             self._checkpointed = {
-                n: getattr(self, n).checkpoint()
+                n: stored_once(getattr(self, n), n)
                 for n in ("silver_assets", "silver_telemetry", "silver_events")}
         return self._checkpointed
 

@@ -15,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assetpulse.session import new_work_dir
+
 COMPLETE_MARKER = "_run_complete"
 
 
@@ -31,6 +33,17 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def stored_once(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows of ``df``, written to a fresh folder below the shared root and read from it.
+
+    Readings stored by column take a small part of the room that a checkpoint
+    of whole rows needs, and later steps read only the columns they use.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def mark_complete(spark: SparkSession, root: str, run_id: str, tables: list[str]) -> None:
     """Publish a run: readers only ever pick runs carrying this marker."""
     marker = spark.createDataFrame([(run_id, tables)], "run_id string, tables array<string>")

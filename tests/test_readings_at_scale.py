@@ -39,6 +39,12 @@ def test_equal_readings_are_matched_by_a_short_digest(spark):
     assert "md5" in plan_of(repeats)
 
 
+def test_silver_for_several_tables_is_stored_by_column(spark):
+    w = Landing(spark, build(spark, [asset(1, "A1")], [reading(1, AT, "A1")]))
+    assert all(f.endswith(".parquet") for f in w.checkpointed_silver()["silver_telemetry"].inputFiles())
+    assert w.checkpointed_silver()["silver_telemetry"].inputFiles()
+
+
 def test_a_task_takes_a_small_part_of_a_file_unless_a_size_is_set(spark):
     size = "spark.sql.files.maxPartitionBytes"
     other = spark.newSession()
