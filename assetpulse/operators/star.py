@@ -207,11 +207,12 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
                      v.cast("bigint").alias("violations")) for name, v in rules
         ])).alias("_r")).select("_r.*"))
     for (table, col), (ref_table, ref_col) in FOREIGN_KEYS.items():
-        child = tables[table].select(_key_text(table, col).alias("_v")).where(
-            F.col("_v").isNotNull())
+        # Counted by value first: facts repeat few values, so next to nothing is left to join.
+        child = tables[table].where(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("_times")).select(
+            _key_text(table, col).alias("_v"), "_times")
         parent = tables[ref_table].select(F.col(ref_col).alias("_p")).where(
             F.col("_p").isNotNull()).distinct()
         missing = child.join(parent, child["_v"] == parent["_p"], "left_anti")
-        parts.append(missing.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
+        parts.append(missing.agg(F.coalesce(F.sum("_times"), F.lit(0)).cast("bigint").alias("violations")).select(
             F.lit(table).alias("table_name"), F.lit(f"fk:{col}").alias("rule"), "violations"))
     return reduce(DataFrame.unionByName, parts)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from assetpulse.operators import audit, quarantine
+from assetpulse.operators import audit, quarantine, star
 from assetpulse.operators.cleaning import compare_digest, telemetry_compare_key
 from assetpulse.plans.landing import Landing
 from assetpulse.session import configure
@@ -51,3 +51,11 @@ def test_a_task_takes_a_small_part_of_a_file_unless_a_size_is_set(spark):
     assert configure(other).conf.get(size) == "16m"
     other.conf.set(size, "1m")
     assert configure(other).conf.get(size) == "1m"
+
+
+def test_references_are_counted_by_value_before_they_are_looked_up(spark):
+    w = Landing(spark, build(spark, [asset(1, "A1")], [reading(n, AT, "A1", site="S9", power=str(n)) for n in (1, 2, 3)]))
+    violations = star.constraint_violations(w.star_tables_once())
+    found = {(r["table_name"], r["rule"]): r["violations"] for r in violations.collect() if r["violations"]}
+    assert found == {("fact_telemetry", "fk:site_id"): 3, ("fact_energy", "fk:site_id"): 3}
+    assert plan_of(violations).count("sum(_times#") == len(star.FOREIGN_KEYS)
