@@ -5,7 +5,8 @@ into three cells of a small table. Subtracting the tables of two versions
 cancels every paragraph they share. What is left can be peeled: a cell that
 holds a single digest gives it away, and removing it from its other cells lays
 open the next. If peeling gets stuck, the tables were too small for the
-difference, and larger ones are tried.
+difference, and larger ones are tried. A sample of the digests tells which
+tables are too small from the start.
 
 A digest carries a 24-bit check of its own other bits, which tells a cell with
 one digest from a cell with several.
@@ -21,11 +22,15 @@ from assetpulse.llm.common import let
 #: A paragraph ends with its line or sentence; longer ones are cut every 40 characters.
 PARAGRAPH = r"[^\n.!?]{1,40}"
 CHECK = 0xFFFFFF
-#: Cells in each of a table's three parts, tried in this order.
+#: Cells in each of a table's three parts, tried in this order; powers of 2 or 3.
 SIZES = (8, 27, 81, 243)
 #: Cells of a run, by the size of the table.
 RUNS = {8: 8, 27: 9, 81: 9, 243: 27}
 ROUNDS = 16
+#: Bits of a digest that are all 0 in the sample, a quarter, from which the size of a difference is estimated.
+SAMPLE = 3 << 24
+#: Digests a cell that a table rarely gives back.
+FULL = 0.9
 
 
 def checked(value: Column) -> Column:
@@ -40,6 +45,12 @@ def paragraph_digests(text: Column) -> Column:
     return F.transform(F.sort_array(F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))), checked)
 
 
+def dealt(groups: Column, digit: str, ways: int) -> Column:
+    """Each group of placed digests cut into several by one digit of their place."""
+    return F.flatten(F.transform(groups, lambda group: F.array(*(
+        F.filter(group, lambda d: d[digit] == value) for value in range(ways)))))
+
+
 def folded(cells: Column, digests: Column, size: int) -> Column:
     """XOR every digest into a cell of each of the three parts; doing so twice removes it.
 
@@ -63,8 +74,24 @@ def folded(cells: Column, digests: Column, size: int) -> Column:
 
 
 def sketch(digests: Column, size: int) -> Column:
-    """The table of all digests, with three times ``size`` cells."""
-    return folded(F.array_repeat(F.lit(0).cast("long"), 3 * size), digests, size)
+    """The table of all digests, with three times ``size`` cells.
+
+    Digests are dealt to cells digit by digit of the cell's number, so each is
+    looked at a few times and not held against every cell of a run.
+    """
+    ways = 3 if size % 3 == 0 else 2
+    widths = [w for w in (ways ** k for k in range(6)) if w < size][::-1]
+
+    def one_part(part: int) -> Column:
+        groups = F.array(F.transform(digests, lambda d: let(
+            F.pmod(F.xxhash64(d, F.lit(size + part)), F.lit(size)).cast("int"), lambda at: F.struct(
+                d.alias("digest"), *((F.floor(at / w) % ways).cast("int").alias(f"by_{w}") for w in widths)))))
+        for w in widths:
+            groups = dealt(groups, f"by_{w}", ways)
+        return F.transform(groups, lambda near: F.aggregate(
+            near, F.lit(0).cast("long"), lambda acc, d: acc.bitwiseXOR(d["digest"])))
+
+    return F.concat(*(one_part(part) for part in range(3)))
 
 
 def subtracted(left: Column, right: Column) -> Column:
@@ -99,12 +126,15 @@ def exclusive(left: Column, right: Column) -> Column:
 def differing_digests(left: Column, right: Column, sizes: tuple[int, ...] = SIZES) -> Column:
     """Digests that one of two digest arrays has and the other has not.
 
-    Tables of each size are tried until one peels. Differences too large for
-    the largest are taken from the arrays themselves.
+    Tables are tried until one peels, from the smallest that the difference is
+    likely to fit to the largest. Differences too large for the largest are
+    taken from the arrays themselves.
     """
+    sampled = lambda digests: F.filter(digests, lambda d: d.bitwiseAND(F.lit(SAMPLE)) == 0)
     # Folding both into one table is the same as subtracting two.
-    tries = [peeled(sketch(F.concat(left, right), n), n) for n in sizes]
-    return F.coalesce(*tries, exclusive(left, right))
+    tries = {n: peeled(sketch(F.concat(left, right), n), n) for n in sizes}
+    return let(4 * F.size(exclusive(sampled(left), sampled(right))), lambda likely: F.coalesce(
+        *(F.when(likely <= int(FULL * 3 * n), tries[n]) for n in sizes[:-1]), tries[sizes[-1]], exclusive(left, right)))
 
 
 def likeness(left: Column, right: Column, differing: Column) -> Column:

@@ -30,3 +30,14 @@ def test_larger_tables_settle_what_the_smallest_cannot(spark, monkeypatch):
         rows, "doc_id long, text string, edited_text string, next_text string")).collect()
     assert {r["doc_id"]: r["near_edited"] for r in found} == {n: (300 - n) / 300 for n, *_ in rows}
     assert {r["doc_id"]: r["near_next"] for r in found} == {n: (300 - n) / 300 for n, *_ in rows}
+
+
+def test_tables_too_small_for_a_difference_are_not_tried(spark, monkeypatch):
+    peeled = fingerprints.peeled
+    monkeypatch.setattr(fingerprints, "peeled", lambda table, size: F.raise_error(F.lit("too small")).cast(
+        "array<bigint>") if size == 27 else peeled(table, size))
+    rows = [("\n".join(f"Line number {i}" for i in range(200)), "\n".join(f"Other line {i}" for i in range(200)))]
+    digests = [fingerprints.paragraph_digests(F.col(c)) for c in ("old", "new")]
+    found = spark.createDataFrame(rows, "old string, new string").select(
+        F.size(fingerprints.differing_digests(*digests, fingerprints.SIZES[1:])).alias("n")).first()
+    assert found["n"] == 400
