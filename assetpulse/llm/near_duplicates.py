@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetpulse.llm.common import packed, stored
-from assetpulse.llm.components import components
+from assetpulse.llm.components import Groups, components
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -191,13 +191,7 @@ def links_between_groups(percent: int) -> Callable[[], Judge]:
     least = least_agreement(percent, COMPONENTS)
 
     def judge() -> Judge:
-        joined: dict[int, int] = {}
-
-        def group_of(component: int) -> int:
-            while (above := joined.get(component, component)) != component:
-                joined[component] = joined.get(above, above)
-                component = above
-            return component
+        joined = Groups()
 
         def judged(batch: pd.DataFrame, first: np.ndarray, second: np.ndarray) -> pd.DataFrame:
             groups, ids, homes, runs = (batch[c].to_numpy() for c in ("component", "doc_id", "home", "runs"))
@@ -208,9 +202,9 @@ def links_between_groups(percent: int) -> Callable[[], Judge]:
             alike = (brief[first] == brief[second]).sum(1) >= least
             links = []
             for i, j in zip(first[alike], second[alike]):
-                one, other = group_of(groups[i]), group_of(groups[j])
-                if one != other and similar(np.frombuffer(runs[i], np.uint32), np.frombuffer(runs[j], np.uint32), percent):
-                    joined[one] = other
+                if joined.of(groups[i]) != joined.of(groups[j]) and similar(
+                        np.frombuffer(runs[i], np.uint32), np.frombuffer(runs[j], np.uint32), percent):
+                    joined.join(groups[i], groups[j])
                     links.append((ids[i], ids[j], homes[i], homes[j]))
             return pd.DataFrame(links, columns=["a", "b", "home_a", "home_b"])
 
@@ -255,7 +249,9 @@ def having_ids(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """The pairs whose whole shingle sets are similar enough."""
+    """The stored ``pairs``, with all their columns, whose whole shingle sets are similar enough."""
+    kept = pairs.columns
+
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[int, np.ndarray] = {}
         held = 0
@@ -274,13 +270,12 @@ def confirmed(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> D
             same = []
             for a, b, left, right in batch[["a", "b", "left", "right"]].itertuples(index=False):
                 same.append(similar(runs_of(a, left), runs_of(b, right), percent))
-            yield batch.loc[same, ["a", "b"]]
+            yield batch.loc[same, kept]
 
-    pairs = stored(pairs.select("a", "b"))
     wanted = having_ids(docs.select("doc_id", "text"), pairs)
     return (pairs.join(wanted.select(F.col("doc_id").alias("a"), F.col("text").alias("left")), "a")
             .join(wanted.select(F.col("doc_id").alias("b"), F.col("text").alias("right")), "b")
-            .mapInPandas(compare, "a long, b long"))
+            .select(*kept, "left", "right").mapInPandas(compare, pairs.schema))
 
 
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -299,7 +294,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
         F.min("doc_id").alias("doc_id"), F.first("marks").alias("marks")))
     shifts = (DEPTH * np.arange(ORDERS)[:, None] + np.arange(DEPTH + 8)) % COMPONENTS
     placed = in_places(in_orders(classes.select("doc_id", "marks"), shifts), usual_parts(docs.sparkSession))
-    groups = stored(first_groups(neighbours(placed, 1, depths, "a long, b long, depth int"), docs, classes, length, percent))
+    groups = packed(first_groups(neighbours(placed, 1, depths, "a long, b long, depth int"), docs, classes, length, percent))
     merged = merged_groups(crowd_of(classes, unsettled(placed, groups), docs, length), shifts, docs, length, percent)
     found = (classes.join(groups, F.col("doc_id") == F.col("node"), "left")
              .select("digest", "n_shingles", F.coalesce("component", "doc_id").alias("home"))
@@ -325,7 +320,7 @@ def first_groups(pairs: DataFrame, docs: DataFrame, classes: DataFrame, length:
     of = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
     apart = (candidates.join(likeliest, ["a", "b"], "left_anti").join(of("a"), "a", "left").join(of("b"), "b", "left")
              .where("coalesce(group_a, a) <> coalesce(group_b, b)"))
-    rest = packed(confirmed(similar_marks(apart, classes, percent), docs, length, percent))
+    rest = packed(confirmed(packed(similar_marks(apart, classes, percent)), docs, length, percent))
     return groups if rest.isEmpty() else components(rest.unionByName(as_links(groups)))
 
 
@@ -334,12 +329,11 @@ def unsettled(placed: DataFrame, groups: DataFrame) -> DataFrame:
 
     Where all documents with a prefix are in one group, there is nothing left to find.
     """
-    crowded = placed.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 2").select("prefix")
-    members = (placed.select("prefix", "doc_id").join(crowded, "prefix")
-               .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    members = (placed.select("prefix", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                .select("prefix", "doc_id", F.coalesce("component", "doc_id").alias("home")))
-    several = members.groupBy("prefix").agg(F.min("home").alias("low"), F.max("home").alias("high"))
-    return members.join(several.where("low < high").select("prefix"), "prefix").select("doc_id", "home").distinct()
+    several = members.groupBy("prefix").agg(
+        F.count("*").alias("n"), F.min("home").alias("low"), F.max("home").alias("high")).where("n > 2 and low < high")
+    return members.join(several.select("prefix"), "prefix").select("doc_id", "home").distinct()
 
 
 def merged_groups(crowd: DataFrame, shifts: np.ndarray, docs: DataFrame, length: int, percent: int) -> DataFrame:
@@ -357,11 +351,10 @@ def merged_groups(crowd: DataFrame, shifts: np.ndarray, docs: DataFrame, length:
             usual_parts(spark), 1 + size * len(sequences) // CROWD_ROWS))
         found = packed(neighbours(placed, REACH, links_between_groups(percent),
                                   "a long, b long, home_a long, home_b long"))
-        new = packed(found.join(confirmed(found, docs, length, percent), ["a", "b"], "left_semi").select(
-            F.col("home_a").alias("a"), F.col("home_b").alias("b")))
+        new = packed(confirmed(found, docs, length, percent).select(F.col("home_a").alias("a"), F.col("home_b").alias("b")))
         if not new.isEmpty():
             links = links.unionByName(new)
-            merged = packed(components(links).select(F.col("node").alias("home"), "component"))
+            merged = components(links).withColumnRenamed("node", "home")
         elif turn:
             break
     return merged
