@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from assetpulse.operators import audit, quarantine, star
+from assetpulse.operators import audit, cleaning, quarantine, star
 from assetpulse.operators.cleaning import compare_digest, telemetry_compare_key
 from assetpulse.plans.landing import Landing
 from assetpulse.session import configure
@@ -59,3 +59,20 @@ def test_references_are_counted_by_value_before_they_are_looked_up(spark):
     found = {(r["table_name"], r["rule"]): r["violations"] for r in violations.collect() if r["violations"]}
     assert found == {("fact_telemetry", "fk:site_id"): 3, ("fact_energy", "fk:site_id"): 3}
     assert plan_of(violations).count("sum(_times#") == len(star.FOREIGN_KEYS)
+
+
+def test_readings_are_not_moved_to_find_their_asset(spark, monkeypatch):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        folder = build(spark, [asset(1, "A1")], [reading(1, AT, "A1"), reading(2, AT, "B9")])
+        joins = []
+        for most in (1, 0):
+            monkeypatch.setattr(cleaning, "HELD_IDS", most)
+            silver = Landing(spark, folder).silver_telemetry
+            assert [r["ingest_seq"] for r in silver.collect()] == [1]
+            joins.append("BroadcastHashJoin" in silver._jdf.queryExecution().executedPlan().toString())
+        assert joins == [True, False]
+    finally:
+        spark.conf.set(threshold, before)
