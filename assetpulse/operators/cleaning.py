@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assetpulse.functions import rules as R
-from assetpulse.sources.feeds import ASSET_PAYLOAD, EVENT_PAYLOAD
+from assetpulse.sources.feeds import ASSET_PAYLOAD, EVENT_PAYLOAD, TELEMETRY_PAYLOAD
 
 ASSET_NULLABLE_REFS = ("site_id", "building_id", "parent_asset_id")
 #: As many registered ids are handed to every executor, in some 250 MB; more are shuffled with the readings.
@@ -201,10 +201,17 @@ def silver_events_from_groups(groups: DataFrame, ids: DataFrame) -> DataFrame:
         "event_type", "severity", "message")
 
 
-def before_range_rule(telemetry_bronze: DataFrame, ids: DataFrame) -> DataFrame:
-    """Readings that survive every rule but the range rule: comparison columns, ``_ts``, ``ingest_seq``."""
+def before_range_rule(telemetry_bronze: DataFrame, ids: DataFrame, together: dict[str, Column] | None = None) -> DataFrame:
+    """Readings that survive every rule but the range rule: comparison columns, ``_ts``, ``ingest_seq``.
+
+    Columns named in ``together`` are added. Readings that agree in them are
+    brought together first, so work by these columns needs no other shuffle.
+    """
     parsed = parse_readings(telemetry_bronze).where(F.col("_ts").isNotNull())
-    return keep_registered(parsed, ids).groupBy(*telemetry_compare_columns(), "_ts").agg(
+    kept = keep_registered(parsed, ids)
+    if together:
+        kept = kept.withColumns(together).repartition(*together)
+    return kept.groupBy(*telemetry_compare_columns(), "_ts", *(c for c in together or () if c not in TELEMETRY_PAYLOAD)).agg(
         F.min("ingest_seq").alias("ingest_seq"))
 
 
@@ -218,8 +225,11 @@ def fill_missing_readings(telemetry_bronze: DataFrame, ids: DataFrame) -> DataFr
     sensor with very many readings is shared out among tasks.
     """
     ranges = {"temperature": R.TEMPERATURE_RANGE, "power_consumption": R.POWER_RANGE}
-    rows = before_range_rule(telemetry_bronze, ids).withColumn("_day", F.to_date("_ts"))
-    keys = ["asset_id", "sensor_id", "_day"]
+    # As text that is never null, the sensor can be joined by plain equality.
+    rows = before_range_rule(telemetry_bronze, ids, {
+        "asset_id": F.col("asset_id"), "_sensor": F.coalesce(F.concat(F.lit("s"), "sensor_id"), F.lit("")),
+        "_day": F.to_date("_ts")})
+    keys = ["asset_id", "_sensor", "_day"]
 
     def usable(m: str) -> Column:
         value = F.col(f"{m}__num")
@@ -228,14 +238,13 @@ def fill_missing_readings(telemetry_bronze: DataFrame, ids: DataFrame) -> DataFr
     at = F.struct("_ts", "ingest_seq")
     ends = rows.groupBy(*keys).agg(*[
         F.max_by(usable(m), F.when(usable(m).isNotNull(), at)).alias(f"_{m}_end") for m in R.MEASURES])
-    days = Window.partitionBy("asset_id", "sensor_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = ends.select(F.col("asset_id").alias("_a"), F.col("sensor_id").alias("_s"), F.col("_day").alias("_d"), *[
+    days = Window.partitionBy("asset_id", "_sensor").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(*keys, *[
         F.last(f"_{m}_end", ignorenulls=True).over(days).alias(f"_{m}_carried") for m in R.MEASURES])
     earlier = Window.partitionBy(*keys).orderBy("_ts", "ingest_seq").rowsBetween(Window.unboundedPreceding, -1)
     found = rows.select("*", *[
         F.last(usable(m), ignorenulls=True).over(earlier).alias(f"_{m}_today") for m in R.MEASURES])
-    joined = found.join(carried, (F.col("asset_id") == F.col("_a")) & F.col("sensor_id").eqNullSafe(F.col("_s"))
-                        & (F.col("_day") == F.col("_d")))
+    joined = found.join(carried, keys)
     values = {m: F.coalesce(f"{m}__num", f"_{m}_today", f"_{m}_carried") for m in R.MEASURES}
     filled = F.array_compact(F.array(*[
         F.when(F.col(f"{m}__num").isNull() & values[m].isNotNull(), F.lit(m)) for m in R.MEASURES]))

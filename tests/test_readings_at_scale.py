@@ -76,3 +76,14 @@ def test_readings_are_not_moved_to_find_their_asset(spark, monkeypatch):
         assert joins == [True, False]
     finally:
         spark.conf.set(threshold, before)
+
+
+def test_gaps_are_filled_with_one_shuffle_of_all_readings(spark):
+    rows = [reading(1, AT, "A1", humidity="40"), reading(2, "2025-03-03 01:00:00", "A1", humidity=None)]
+    w = Landing(spark, build(spark, [asset(1, "A1")], rows))
+    filled = cleaning.fill_missing_readings(w.telemetry_bronze, w.registered_ids)
+    assert {r["ingest_seq"]: (r["humidity"], r["filled"]) for r in filled.collect()} == {1: (40, []), 2: (40, ["humidity"])}
+    plan = filled._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    # All readings for their days, those again for what days carry over, and that itself by sensor and back.
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert sum("REPARTITION_BY_COL" in line for line in moved) == 2 and len(moved) <= 5
